@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.functions.parsing import LOG_COLUMNS, WELL_FORMED_PATTERN, is_blank, parse_lines
+from loglens.operators.reports import EVENT_TIME_SQL
 
 REASON_MALFORMED = "malformed"
 REASON_BAD_TIME = "bad_time"
@@ -114,3 +115,34 @@ def file_arrival_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
 
+
+
+# Reference SQL (DuckDB) for the validation jobs above, over the tables
+# ``access_records`` and ``log_lines``.
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT period, '{c}' AS column_name, "
+    + (
+        f"count(*) FILTER (WHERE {EVENT_TIME_SQL} IS NULL)"
+        if c == "ts"
+        else f"count(*) FILTER (WHERE {c} IS NULL)"
+    )
+    + " AS null_rows, count(*) AS total_rows FROM access_records GROUP BY period"
+    for c in LOG_COLUMNS
+)
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM access_records"
+
+REPEATED_LINES_SQL = """
+SELECT value, count(*) AS occurrences, count(DISTINCT file_name) AS files
+FROM log_lines WHERE regexp_matches(value, '[^ ]') GROUP BY value HAVING count(*) >= 2
+"""
+
+QUARANTINED_LINES_SQL = f"""
+SELECT file_name, line_no, value,
+       CASE WHEN NOT regexp_full_match(value, '{WELL_FORMED_PATTERN}') THEN 'malformed' ELSE 'bad_time' END AS reason
+FROM log_lines
+WHERE regexp_matches(value, '[^ ]')
+  AND (NOT regexp_full_match(value, '{WELL_FORMED_PATTERN}')
+       OR try_strptime(regexp_extract(value, '{WELL_FORMED_PATTERN}', 1), '%d/%b/%Y:%H:%M:%S') IS NULL)
+"""

@@ -233,3 +233,124 @@ def period_summary(log: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") != 200, F.lit(1))).alias("non_ok"),
         F.count(F.when(F.col("ts").isNull(), F.lit(1))).alias("bad_time"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the table ``access_records``.
+# Used by the tests to check each report independently of Spark.
+
+# Event time in DuckDB: ts_raw without its leading '[' read as UTC wall clock.
+EVENT_TIME_SQL = (
+    "try_strptime(CASE WHEN starts_with(ts_raw, '[') THEN substr(ts_raw, 2) ELSE ts_raw END, "
+    "'%d/%b/%Y:%H:%M:%S')"
+)
+
+# URL occurrences: request tokens split at single spaces that start with '/'.
+URL_OCCURRENCES_SQL = """
+SELECT * FROM (
+  SELECT *, unnest(string_split(request, ' ')) AS url FROM access_records WHERE request IS NOT NULL
+) WHERE starts_with(url, '/')
+"""
+
+TOP_GET_HOSTS_SQL = """
+SELECT host, count(*) AS requests FROM access_records
+WHERE request IS NOT NULL AND contains(request, 'GET')
+GROUP BY host ORDER BY requests DESC, host ASC NULLS FIRST LIMIT 10
+"""
+
+TOP_URL_TOKENS_SQL = f"""
+SELECT url, count(*) AS hits FROM ({URL_OCCURRENCES_SQL})
+GROUP BY url ORDER BY hits DESC, url ASC LIMIT 10
+"""
+
+PERIOD_BYTES_SQL = """
+SELECT period, CAST(sum(CASE WHEN host IS NOT NULL THEN bytes END) AS BIGINT) AS total_bytes
+FROM access_records GROUP BY period
+"""
+
+NON_OK_REQUESTS_SQL = "SELECT host, status FROM access_records WHERE status <> 200"
+
+REQUESTS_PER_HOST_SQL = "SELECT host, count(*) AS requests FROM access_records GROUP BY host"
+
+HOST_RANKING_CHECK_SQL = """
+SELECT host, count(host) AS requests FROM access_records
+GROUP BY host ORDER BY requests DESC, host ASC NULLS FIRST
+"""
+
+HOST_BYTES_SQL = "SELECT host, CAST(sum(bytes) AS BIGINT) AS total_bytes FROM access_records GROUP BY host"
+
+TOP_HOSTS_BY_BYTES_SQL = """
+SELECT host, CAST(sum(bytes) AS BIGINT) AS total_bytes, count(*) AS requests FROM access_records
+GROUP BY host ORDER BY total_bytes DESC NULLS LAST, host ASC NULLS FIRST LIMIT 10
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT status, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM access_records GROUP BY status
+"""
+
+STATUS_CLASS_BYTES_SQL = """
+SELECT CAST(floor(status / 100) AS BIGINT) || 'xx' AS status_class, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM access_records GROUP BY 1
+"""
+
+REQUEST_PIECES_SQL = """
+SELECT host, request, p[1] AS method, p[2] AS page, p[3] AS protocol
+FROM (SELECT host, request, regexp_extract_all(request, '[^ ]+') AS p FROM access_records)
+"""
+
+METHOD_COUNTS_SQL = """
+SELECT regexp_extract_all(request, '[^ ]+')[1] AS method, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM access_records WHERE request IS NOT NULL GROUP BY 1
+"""
+
+PROTOCOL_COUNTS_SQL = """
+SELECT regexp_extract_all(request, '[^ ]+')[3] AS protocol, count(*) AS requests
+FROM access_records WHERE request IS NOT NULL GROUP BY 1
+"""
+
+EXTENSION_MIX_SQL = """
+SELECT lower(regexp_extract(regexp_extract(split_part(page, '?', 1), '[^/]*$'), '\\.([^.]*)$', 1)) AS extension,
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM (SELECT regexp_extract_all(request, '[^ ]+')[2] AS page, bytes FROM access_records
+      WHERE request IS NOT NULL)
+WHERE starts_with(page, '/') GROUP BY 1
+"""
+
+NOT_FOUND_URLS_SQL = """
+SELECT url, count(*) AS hits FROM (
+  SELECT unnest(string_split(request, ' ')) AS url FROM access_records
+  WHERE status = 404 AND request IS NOT NULL
+) WHERE starts_with(url, '/') GROUP BY url ORDER BY hits DESC, url ASC
+"""
+
+TOP_URLS_BY_BYTES_SQL = f"""
+SELECT url, CAST(sum(bytes) AS BIGINT) AS total_bytes, count(*) AS hits FROM ({URL_OCCURRENCES_SQL})
+GROUP BY url ORDER BY total_bytes DESC NULLS LAST, url ASC LIMIT 10
+"""
+
+TOP_HOSTS_PER_PERIOD_SQL = """
+SELECT period, host, requests, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT period, host, requests,
+         row_number() OVER (PARTITION BY period ORDER BY requests DESC, host ASC) AS rank
+  FROM (SELECT period, host, count(*) AS requests FROM access_records
+        WHERE host IS NOT NULL GROUP BY period, host)
+) WHERE rank <= 10
+"""
+
+HOST_PERIOD_COMPARISON_SQL = """
+SELECT host, count(*) FILTER (WHERE period = '2024-07') AS july_requests,
+       count(*) FILTER (WHERE period = '2024-08') AS august_requests
+FROM access_records WHERE host IS NOT NULL AND period IN ('2024-07', '2024-08') GROUP BY host
+"""
+
+PERIOD_SUMMARY_SQL = f"""
+SELECT period, count(*) AS requests, count(DISTINCT host) AS hosts,
+       CAST(sum(CASE WHEN host IS NOT NULL THEN bytes END) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE status <> 200) AS non_ok,
+       count(*) FILTER (WHERE {EVENT_TIME_SQL} IS NULL) AS bad_time
+FROM access_records GROUP BY period
+"""
+
+ACCESS_RECORDS_SQL = "SELECT * FROM access_records"

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.reports import EVENT_TIME_SQL
+
 
 def host_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """One row per visit of a host. Columns: host, session_start, session_end,
@@ -26,3 +28,19 @@ def host_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
         )
     )
     return visits.select("host", "session_start", "session_end", "requests", "total_bytes")
+
+
+# Reference SQL (DuckDB) for ``host_sessions`` over ``access_records``: a new visit
+# starts where the gap to the host's previous row exceeds 30 minutes.
+
+HOST_VISITS_SQL = f"""
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 minutes THEN 1 ELSE 0 END)
+              OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit
+  FROM (SELECT host, ts, bytes, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev
+        FROM (SELECT host, {EVENT_TIME_SQL} AS ts, bytes FROM access_records)
+        WHERE host IS NOT NULL AND ts IS NOT NULL)
+) GROUP BY host, visit
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.operators.ranking import top_k, top_k_per_group
-from loglens.operators.reports import url_occurrences
+from loglens.operators.reports import EVENT_TIME_SQL, url_occurrences
 
 
 def _kept(log: DataFrame) -> DataFrame:
@@ -188,3 +188,117 @@ def daily_totals(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes")
     )
     return _flatten(agg, "requests", "total_bytes")
+
+
+# Reference SQL (DuckDB) for the time reports above, over ``access_records``.
+# ``EVENT_TIME_SQL`` is the UTC wall-clock time of a row.
+
+TIMED_SQL = f"SELECT *, {EVENT_TIME_SQL} AS ts FROM access_records"
+KEPT_SQL = f"SELECT * FROM ({TIMED_SQL}) WHERE request IS NOT NULL AND ts IS NOT NULL"
+
+RESPONSE_SERIES_SQL = f"SELECT ts, bytes FROM ({TIMED_SQL}) WHERE request IS NOT NULL"
+
+REQUEST_DATES_SQL = """
+SELECT CAST(epoch(try_strptime(date, '%d/%b/%Y')) AS BIGINT) AS day_epoch, date, time, bytes
+FROM (SELECT substr(ts_raw, 2, 11) AS date, substr(ts_raw, 14, 8) AS time, bytes
+      FROM access_records WHERE request IS NOT NULL)
+"""
+
+HEAVIEST_DAYS_SQL = f"""
+SELECT date_trunc('day', ts) AS window_start, date_trunc('day', ts) + INTERVAL 1 day AS window_end,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({KEPT_SQL}) GROUP BY 1, 2 ORDER BY total_bytes DESC NULLS LAST, window_start ASC LIMIT 30
+"""
+
+DAY_SIZE_BYTES_SQL = f"""
+SELECT date_trunc('day', ts) AS window_start, date_trunc('day', ts) + INTERVAL 1 day AS window_end,
+       bytes, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({KEPT_SQL}) GROUP BY 1, 2, 3
+ORDER BY total_bytes DESC NULLS LAST, window_start ASC, bytes ASC NULLS FIRST
+"""
+
+# Every kept row in its two 10-minute windows that slide by 5 minutes.
+SLIDING_ROWS_SQL = f"""
+SELECT *, s AS window_start, s + INTERVAL 10 minutes AS window_end
+FROM (SELECT *, unnest([time_bucket(INTERVAL 5 minutes, ts) - INTERVAL 5 minutes,
+                        time_bucket(INTERVAL 5 minutes, ts)]) AS s FROM ({KEPT_SQL}))
+"""
+
+SLIDING_BYTES_BY_SIZE_SQL = f"""
+SELECT window_start, window_end, bytes, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({SLIDING_ROWS_SQL}) GROUP BY 1, 2, 3
+"""
+
+SLIDING_TOTALS_SQL = f"""
+SELECT window_start, window_end, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({SLIDING_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+SLIDING_REQUEST_COUNTS_SQL = f"""
+SELECT window_start, window_end, count(*) AS hits FROM ({SLIDING_ROWS_SQL})
+GROUP BY 1, 2 ORDER BY window_start
+"""
+
+DAILY_REQUEST_COUNTS_SQL = f"""
+SELECT date_trunc('day', ts) AS window_start, date_trunc('day', ts) + INTERVAL 1 day AS window_end,
+       count(*) AS hits
+FROM ({KEPT_SQL}) GROUP BY 1, 2 ORDER BY window_start
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 hour AS window_end,
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes, count(DISTINCT host) AS hosts
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_STATUS_COUNTS_SQL = f"""
+SELECT date_trunc('day', ts) AS day_start, status, count(*) AS requests
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ERROR_SHARE_SQL = f"""
+SELECT day_start, requests, non_ok, CAST(non_ok AS DOUBLE) / requests AS share FROM (
+  SELECT date_trunc('day', ts) AS day_start, count(*) AS requests,
+         count(*) FILTER (WHERE status <> 200) AS non_ok
+  FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1)
+"""
+
+DAILY_DISTINCT_HOSTS_SQL = f"""
+SELECT date_trunc('day', ts) AS day_start, count(DISTINCT host) AS hosts, count(*) AS requests
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DAILY_DISTINCT_URLS_SQL = f"""
+SELECT day_start, count(DISTINCT url) AS urls, count(*) AS hits FROM (
+  SELECT date_trunc('day', ts) AS day_start, unnest(string_split(request, ' ')) AS url FROM ({KEPT_SQL})
+) WHERE starts_with(url, '/') GROUP BY 1
+"""
+
+HOST_DAY_BYTES_SQL = f"""
+SELECT host, date_trunc('day', ts) AS day_start, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2
+"""
+
+HOST_FIRST_LAST_SEEN_SQL = f"""
+SELECT host, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS requests,
+       count(DISTINCT date_trunc('day', ts)) AS days
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL AND host IS NOT NULL GROUP BY 1
+"""
+
+PEAK_MINUTE_SQL = f"""
+SELECT day_start, minute_start, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY day_start ORDER BY requests DESC, minute_start ASC) AS r
+  FROM (SELECT date_trunc('day', ts) AS day_start, date_trunc('minute', ts) AS minute_start, count(*) AS requests
+        FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2)
+) WHERE r = 1
+"""
+
+TOP_URLS_PER_DAY_SQL = f"""
+SELECT day_start, url, hits, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY day_start ORDER BY hits DESC, url ASC) AS rank
+  FROM (SELECT day_start, url, count(*) AS hits FROM (
+          SELECT date_trunc('day', ts) AS day_start, unnest(string_split(request, ' ')) AS url
+          FROM ({KEPT_SQL})) WHERE starts_with(url, '/') GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+

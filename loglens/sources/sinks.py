@@ -11,17 +11,22 @@ from pyspark.sql.types import StructType
 # Timestamps in reports: ISO 8601 with the offset, so a report reads back exactly.
 REPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+# NULL in reports. An empty field would turn a row whose values are all NULL into a
+# blank line, which CSV readers skip; an explicit marker keeps every row.
+REPORT_NULL = "\\N"
+
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV text with one space as delimiter and a header line.
 
     Fails if ``path`` already exists (the default mode), so a report is never
-    silently replaced. A NULL value is written as an empty field.
+    silently replaced. A NULL value is written as ``\\N``.
     """
     (
         df.write.mode(mode)
         .option("sep", " ")
         .option("header", "true")
+        .option("nullValue", REPORT_NULL)
         .option("timestampFormat", REPORT_TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -33,6 +38,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         spark.read.schema(schema)
         .option("sep", " ")
         .option("header", "true")
+        .option("nullValue", REPORT_NULL)
         .option("timestampFormat", REPORT_TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
         .csv(path)
