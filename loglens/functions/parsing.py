@@ -56,6 +56,12 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 # line, or else the longest run of non-space characters (possibly empty).
 _FIELD_PATTERN = r'(?:^|(?<= ))(?:"[^"]*"(?= |$)|[^ ]*(?= |$))'
 _CLOSED_QUOTED = r'^"[^"]*"$'
+# A line with an open quoted field: complete fields, each followed by one space
+# (group 1), then a '"' that does not start a closed quoted field. Possessive
+# quantifiers keep the match linear in the line length.
+_OPEN_FIELD_PATTERN = r'^((?:(?:"[^"]*+"|[^ "][^ ]*+|) )*+)"(?![^"]*+"(?: |$))'
+# One complete field with its trailing space, to count the fields before an open one.
+_FIELD_AND_SPACE = r'(?:"[^"]*+"|[^ "][^ ]*+)? '
 _INTEGER = r"^[+-]?[0-9]+$"
 
 # A well-formed line as a whole: host ident auth_user [date zone] "request" status
@@ -75,10 +81,11 @@ def split_fields(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(_FIELD_PATTERN), 0)
 
 
-def _open_index(tokens: Column) -> Column:
-    """1-based index of the first open quoted field, or 0 when there is none."""
-    flags = F.transform(tokens, lambda t: t.startswith('"') & ~t.rlike(_CLOSED_QUOTED))
-    return F.array_position(flags, True)
+def _open_index(line: Column) -> Column:
+    """1-based index of the first open quoted field of a line, or 0 when there is none."""
+    before = F.regexp_extract(line, _OPEN_FIELD_PATTERN, 1)
+    count = F.size(F.regexp_extract_all(before, F.lit(_FIELD_AND_SPACE), 0))
+    return F.when(line.rlike(_OPEN_FIELD_PATTERN), count + 1).otherwise(F.lit(0))
 
 
 def _field(tokens: Column, open_at: Column, i: int) -> Column:
@@ -99,6 +106,18 @@ def _field(tokens: Column, open_at: Column, i: int) -> Column:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a batch input with fewer partitions than the cluster has cores one
+    partition per core, so the CPU-heavy parse uses every core. A large input
+    (more files or row groups than cores) is returned unchanged, with no shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _as_int(text: Column, dtype: DataType) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
 
@@ -111,6 +130,27 @@ def _typed(text: Column, dtype: DataType) -> Column:
     return text.try_cast(dtype)
 
 
+def _with_well_formed_cuts(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """Add ``_head`` (five space-free fields and the rest), ``_request`` and ``_tail``
+    (status, bytes, rest): the cuts of a well-formed line. Each cut is its own
+    projection so every row computes it once."""
+    line_col = F.col(line)
+    df = df.select(*keep, F.split(line_col, " ", 6).alias("_head"))
+    rest = F.try_element_at(F.col("_head"), F.lit(6))
+    df = df.select(*keep, "_head", F.substring_index(rest.substr(F.lit(2), F.length(rest)), '"', 1).alias("_request"))
+    tail = F.split(rest.substr(F.length(F.col("_request")) + 4, F.length(rest)), " ", 3)
+    return df.select(*keep, "_head", "_request", tail.alias("_tail"))
+
+
+def _well_formed_fields() -> list[Column]:
+    """The eight field texts of a well-formed line from its cuts."""
+    return [F.try_element_at(F.col("_head"), F.lit(i)) for i in range(1, 6)] + [
+        F.col("_request"),
+        F.try_element_at(F.col("_tail"), F.lit(1)),
+        F.try_element_at(F.col("_tail"), F.lit(2)),
+    ]
+
+
 def parse_lines(
     lines: DataFrame,
     column: str = "value",
@@ -130,24 +170,32 @@ def parse_lines(
     eight-field layout with a caller-supplied positional one; it then returns the
     layout's fields only, with no ``ts``. ``drop_blank=False`` keeps blank lines as
     rows whose fields are all NULL.
+
+    Well-formed lines, nearly all of a real log, are cut with plain string functions;
+    only the others go through the general field tokenizer. Both give the same
+    fields for a well-formed line.
     """
     layout = schema or RAW_SCHEMA
+    lines = spread_small_input(lines)
     if drop_blank:
         lines = lines.where(~is_blank(F.col(column)))
-    tokenized = lines.select(
-        *[F.col(c) for c in keep],
-        split_fields(F.col(column)).alias("_tokens"),
+    value = F.col(column)
+    flagged = lines.select(
+        *[F.col(c) for c in keep], value.alias("_line"), value.rlike(WELL_FORMED_PATTERN).alias("_wf")
     )
-    tokenized = tokenized.select(
-        *[F.col(c) for c in keep],
-        "_tokens",
-        _open_index(F.col("_tokens")).alias("_open"),
-    )
-    fields = [
-        _typed(_field(F.col("_tokens"), F.col("_open"), i + 1), f.dataType).alias(f.name)
-        for i, f in enumerate(layout.fields)
-    ]
-    parsed = tokenized.select(*[F.col(c) for c in keep], *fields)
+    carried = [*keep, "_line", "_wf"]
+    cut = _with_well_formed_cuts(flagged, "_line", carried)
+    line = F.col("_line")
+    tokens = split_fields(line)
+    open_at = _open_index(line)
+    fast = _well_formed_fields()
+    texts = []
+    for i, f in enumerate(layout.fields):
+        general = _field(tokens, open_at, i + 1)
+        text = F.when(F.col("_wf"), fast[i]).otherwise(general) if i < len(fast) else general
+        texts.append(text.alias(f.name))
+    raw = cut.select(*[F.col(c) for c in keep], *texts)
+    parsed = raw.select(*[F.col(c) for c in keep], *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in layout.fields])
     if schema is not None:
         return parsed
     ts = offset_instant(F.col("ts_raw"), F.col("tz_raw")) if use_offset else wall_clock_ts(F.col("ts_raw"))
