@@ -6,12 +6,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.functions.request import url_tokens
 from loglens.operators.reports import url_occurrences
+from loglens.session import shared_dir
 
 
 def approx_distinct_hosts_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -100,7 +101,11 @@ def approx_top_urls(log: DataFrame, support: float = 0.01, error: float = 0.0005
     occ = url_occurrences(log)
     summaries = occ.mapInPandas(_misra_gries(counters, "url"), "url string, hits long")
     merged = summaries.groupBy("url").agg(F.sum("hits").alias("hits"))
-    everything = Window.partitionBy()
-    with_total = merged.withColumn("n", F.sum(F.when(F.col("url").isNull(), F.col("hits"))).over(everything))
-    floor = F.col("n") * F.lit(support - error)
-    return with_total.where(F.col("url").isNotNull() & (F.col("hits") >= floor)).select("url", "hits")
+    # The merged summaries (at most tasks x counters rows) are kept once in the shared
+    # checkpoint folder; N, the merged row of the tasks' totals, and the report both
+    # read them, so the Python summaries run once.
+    shared_dir(log.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.select(F.max(F.when(F.col("url").isNull(), F.col("hits")))).scalar()
+    floor = total * F.lit(support - error)
+    return merged.where(F.col("url").isNotNull() & (F.col("hits") >= floor)).select("url", "hits")
