@@ -1,33 +1,57 @@
 """Visits (sessions) per host.
 
-Built on Spark's ``session_window``: each row opens ``[ts, ts + gap)`` and windows
-that touch merge, so a row at most ``gap`` after the previous one stays in the visit.
-Spark merges sessions inside each task before the shuffle, so a host that sends a
-third of all rows ships partial visits, not its raw rows, to the final merge.
+A visit is a maximal run of a host's rows in which each row is at most ``gap`` after
+the previous one. It is built in two steps so that no task ever holds all rows of a
+busy host:
+
+1. Fragments: rows are grouped by host, UTC time bucket (one hour by default) and
+   Spark's ``session_window``, which merges rows within ``gap`` of each other. The
+   shuffle is keyed by (host, bucket), so a host that sends a third of all rows is
+   spread over every bucket it is active in.
+2. Visits: a host's fragments (at most a few per active bucket) are ordered by start;
+   a fragment that starts more than ``gap`` after the end of the previous one starts
+   a new visit, and the fragments of a visit are summed.
+
+Buckets are disjoint in time, so two fragments of one host never overlap and the
+rule in step 2 is exactly the gap rule between consecutive rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions import timeparse as tp
 from loglens.operators.reports import EVENT_TIME_SQL
 
 
-def host_sessions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int = tp.SECONDS_PER_HOUR) -> DataFrame:
     """One row per visit of a host. Columns: host, session_start, session_end,
     requests, total_bytes."""
-    visits = (
+    fragments = (
         log.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("host", F.session_window("ts", gap).alias("session"))
+        .withColumn("bucket", tp.floor_to(F.col("ts"), bucket_seconds))
+        .groupBy("host", "bucket", F.session_window("ts", gap).alias("session"))
         .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
+            F.min("ts").alias("start"),
+            F.max("ts").alias("end"),
             F.count(F.lit(1)).alias("requests"),
             F.sum("bytes").alias("total_bytes"),
         )
     )
-    return visits.select("host", "session_start", "session_end", "requests", "total_bytes")
+    by_start = Window.partitionBy("host").orderBy("start")
+    starts_visit = (F.lag("end").over(by_start).isNull()) | (
+        F.col("start") > F.lag("end").over(by_start) + F.expr(f"INTERVAL {gap}")
+    )
+    numbered = fragments.withColumn(
+        "visit", F.sum(starts_visit.cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("host", "visit").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("total_bytes").alias("total_bytes"),
+    ).select("host", "session_start", "session_end", "requests", "total_bytes")
 
 
 # Reference SQL (DuckDB) for ``host_sessions`` over ``access_records``: a new visit

@@ -106,3 +106,23 @@ def test_heavy_hitters_on_a_skewed_partitioned_input(spark):
     total = len(rows)
     assert set(got) == {"/hot", "/warm"}
     assert abs(got["/hot"] - 3000) <= 0.0005 * total and abs(got["/warm"] - 400) <= 0.0005 * total
+
+
+def test_visits_cross_bucket_edges(spark):
+    import datetime as dt
+
+    from loglens.operators.sessions import host_sessions
+
+    T = dt.datetime
+    # Made-up rows: a chain every 20 minutes over three hours, a row exactly 30
+    # minutes later (same visit), then one 31 minutes after that (new visit).
+    chain = [T(2024, 7, 1, 10, 50) + dt.timedelta(minutes=20 * i) for i in range(10)]
+    rows = [("h", t, 1) for t in chain]
+    rows += [("h", chain[-1] + dt.timedelta(minutes=30), 2), ("h", chain[-1] + dt.timedelta(minutes=61), None)]
+    rows += [("h", chain[0], None)]
+    log = spark.createDataFrame(rows, "host string, ts timestamp, bytes long")
+    got = sorted(tuple(r) for r in host_sessions(log).collect())
+    assert got == [
+        ("h", chain[0], chain[-1] + dt.timedelta(minutes=30), 12, 12),
+        ("h", chain[-1] + dt.timedelta(minutes=61), chain[-1] + dt.timedelta(minutes=61), 1, None),
+    ]
