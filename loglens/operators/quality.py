@@ -146,3 +146,41 @@ WHERE regexp_matches(value, '[^ ]')
   AND (NOT regexp_full_match(value, '{WELL_FORMED_PATTERN}')
        OR try_strptime(regexp_extract(value, '{WELL_FORMED_PATTERN}', 1), '%d/%b/%Y:%H:%M:%S') IS NULL)
 """
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """One row per file: line count and an order-sensitive content fingerprint (the
+    XOR of a 64-bit hash of every (line_no, value) pair). Columns: file_name, lines,
+    fingerprint."""
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.bit_xor(F.xxhash64("line_no", "value")).alias("fingerprint"),
+    )
+
+
+def redelivered_files(files: DataFrame, lines: DataFrame, suffix: str = "-r1.log") -> DataFrame:
+    """Each re-delivered file (its name ends in ``suffix``) next to the original it
+    repeats (the same name without the re-delivery mark): line counts of both and
+    whether their contents are equal, compared by fingerprint. Empty files count as
+    0 lines. Columns: file_name, original, lines, original_lines, same_content."""
+    prints = file_fingerprints(lines)
+    listed = files.select("file_name").join(prints, "file_name", "left").select(
+        "file_name", F.coalesce("lines", F.lit(0)).alias("lines"), "fingerprint"
+    )
+    copies = listed.where(F.col("file_name").endswith(suffix)).withColumn(
+        "original", F.concat(F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})"), F.lit(".log"))
+    )
+    originals = listed.select(
+        F.col("file_name").alias("original"),
+        F.col("lines").alias("original_lines"),
+        F.col("fingerprint").alias("original_fingerprint"),
+    )
+    paired = copies.join(originals, "original", "left")
+    same = (F.col("lines") == F.col("original_lines")) & F.col("fingerprint").eqNullSafe(F.col("original_fingerprint"))
+    return paired.select(
+        "file_name",
+        F.when(F.col("original_lines").isNotNull(), F.col("original")).alias("original"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("original_lines").cast("long").alias("original_lines"),
+        F.coalesce(same, F.lit(False)).alias("same_content"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
+from loglens.functions.request import status_class
 from loglens.operators.ranking import top_k, top_k_per_group
 from loglens.operators.reports import EVENT_TIME_SQL, url_occurrences
 
@@ -190,6 +191,17 @@ def daily_totals(log: DataFrame) -> DataFrame:
     return _flatten(agg, "requests", "total_bytes")
 
 
+def hourly_status_mix(log: DataFrame) -> DataFrame:
+    """Requests and bytes per UTC hour and status class (2xx, 4xx, ...; NULL for a
+    NULL status), over rows with a readable time. Columns: window_start, window_end,
+    status_class, requests, total_bytes."""
+    agg = (
+        log.where(F.col("ts").isNotNull())
+        .groupBy(F.window("ts", "1 hour").alias("window"), status_class(F.col("status")).alias("status_class"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+    )
+    return _flatten(agg, "status_class", "requests", "total_bytes")
+
 # Reference SQL (DuckDB) for the time reports above, over ``access_records``.
 # ``EVENT_TIME_SQL`` is the UTC wall-clock time of a row.
 
@@ -302,3 +314,10 @@ SELECT day_start, url, hits, CAST(rank AS INTEGER) AS rank FROM (
 ) WHERE rank <= 10
 """
 
+
+HOURLY_STATUS_MIX_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 hour AS window_end,
+       CAST(floor(status / 100) AS BIGINT) || 'xx' AS status_class, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -177,6 +177,10 @@ def top_urls_per_day(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.top_urls_per_day(_log(spark, root))
 
 
+def hourly_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.hourly_status_mix(_log(spark, root))
+
+
 def host_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.host_sessions(_log(spark, root))
 
@@ -275,3 +279,7 @@ def daily_bytes_by_offset(spark: SparkSession, root: str) -> DataFrame:
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return lateness.late_lines(tables.log_files(spark, root), tables.log_lines(spark, root))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return quality.redelivered_files(tables.log_files(spark, root), tables.log_lines(spark, root))

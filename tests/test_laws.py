@@ -126,3 +126,22 @@ def test_visits_cross_bucket_edges(spark):
         ("h", chain[0], chain[-1] + dt.timedelta(minutes=30), 12, 12),
         ("h", chain[-1] + dt.timedelta(minutes=61), chain[-1] + dt.timedelta(minutes=61), 1, None),
     ]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_redelivered_files_against_direct_comparison(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    contents = {}
+    for r in tables.log_lines(spark, root).orderBy("file_name", "line_no").collect():
+        contents.setdefault(r.file_name, []).append(r.value)
+    names = [r.file_name for r in tables.log_files(spark, root).collect()]
+    expected = set()
+    for name in names:
+        if name.endswith("-r1.log"):
+            original = name[: -len("-r1.log")] + ".log"
+            found = original in names
+            expected.add((name, original if found else None, len(contents.get(name, [])),
+                           len(contents.get(original, [])) if found else None,
+                           found and contents.get(name, []) == contents.get(original, [])))
+    got = {tuple(r) for r in runs.redelivered_files(spark, root).collect()}
+    assert got == expected

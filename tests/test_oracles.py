@@ -46,6 +46,7 @@ CASES = {
     "peak_minute_per_day": (runs.peak_minute_per_day, timeseries.PEAK_MINUTE_SQL),
     "top_urls_per_day": (runs.top_urls_per_day, timeseries.TOP_URLS_PER_DAY_SQL),
     "host_sessions": (runs.host_sessions, sessions.HOST_VISITS_SQL),
+    "hourly_status_mix": (runs.hourly_status_mix, timeseries.HOURLY_STATUS_MIX_SQL),
     "field_null_counts": (runs.field_null_counts, quality.NULL_COUNTS_SQL),
     "dedup_records": (runs.dedup_records, quality.DISTINCT_RECORDS_SQL),
     "csv_report_roundtrip": (runs.csv_report_roundtrip, reports.HOST_BYTES_SQL),
