@@ -162,25 +162,28 @@ def redelivered_files(files: DataFrame, lines: DataFrame, suffix: str = "-r1.log
     """Each re-delivered file (its name ends in ``suffix``) next to the original it
     repeats (the same name without the re-delivery mark): line counts of both and
     whether their contents are equal, compared by fingerprint. Empty files count as
-    0 lines. Columns: file_name, original, lines, original_lines, same_content."""
-    prints = file_fingerprints(lines)
-    listed = files.select("file_name").join(prints, "file_name", "left").select(
-        "file_name", F.coalesce("lines", F.lit(0)).alias("lines"), "fingerprint"
+    0 lines. One aggregation over the per-file table groups each original with its
+    copy by their shared name, so the lines are read once and no join pairs them.
+    Columns: file_name, original, lines, original_lines, same_content."""
+    listed = files.select("file_name").join(file_fingerprints(lines), "file_name", "left")
+    is_copy = F.col("file_name").endswith(suffix)
+    family = F.when(
+        is_copy, F.concat(F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})"), F.lit(".log"))
+    ).otherwise(F.col("file_name"))
+    lines_or_zero = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
+    grouped = listed.groupBy(family.alias("family")).agg(
+        F.max(F.when(is_copy, F.col("file_name"))).alias("file_name"),
+        F.max(F.when(~is_copy, F.col("file_name"))).alias("original"),
+        F.max(F.when(is_copy, lines_or_zero)).alias("lines"),
+        F.max(F.when(~is_copy, lines_or_zero)).alias("original_lines"),
+        F.max(F.when(is_copy, F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(~is_copy, F.col("fingerprint"))).alias("original_fingerprint"),
     )
-    copies = listed.where(F.col("file_name").endswith(suffix)).withColumn(
-        "original", F.concat(F.expr(f"substring(file_name, 1, length(file_name) - {len(suffix)})"), F.lit(".log"))
-    )
-    originals = listed.select(
-        F.col("file_name").alias("original"),
-        F.col("lines").alias("original_lines"),
-        F.col("fingerprint").alias("original_fingerprint"),
-    )
-    paired = copies.join(originals, "original", "left")
     same = (F.col("lines") == F.col("original_lines")) & F.col("fingerprint").eqNullSafe(F.col("original_fingerprint"))
-    return paired.select(
+    return grouped.where(F.col("file_name").isNotNull()).select(
         "file_name",
-        F.when(F.col("original_lines").isNotNull(), F.col("original")).alias("original"),
-        F.col("lines").cast("long").alias("lines"),
-        F.col("original_lines").cast("long").alias("original_lines"),
+        "original",
+        "lines",
+        "original_lines",
         F.coalesce(same, F.lit(False)).alias("same_content"),
     )
