@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.functions.request import url_tokens
-from loglens.operators.reports import url_occurrences
+from loglens.operators.ranking import top_k
+from loglens.operators.reports import top_urls, url_occurrences
 from loglens.session import shared_dir
 
 
@@ -88,6 +89,16 @@ def _misra_gries(counters: int, item: str) -> object:
     return summarize
 
 
+def _merged_summaries(occ: DataFrame, counters: int) -> DataFrame:
+    """Misra-Gries summaries of every task merged per URL, kept once in the shared
+    checkpoint folder (at most tasks x counters rows). The row with a NULL url holds
+    N, the number of occurrences."""
+    summaries = occ.mapInPandas(_misra_gries(counters, "url"), "url string, hits long")
+    merged = summaries.groupBy("url").agg(F.sum("hits").alias("hits"))
+    shared_dir(occ.sparkSession)
+    return merged.checkpoint(eager=True)
+
+
 def approx_top_urls(log: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Heavy-hitter URLs: every URL with at least ``support`` of all occurrences, found
     with mergeable Misra-Gries summaries (one per task, ``1 / error`` counters each)
@@ -97,15 +108,48 @@ def approx_top_urls(log: DataFrame, support: float = 0.01, error: float = 0.0005
     ``support`` * N occurrences is reported, and a reported URL has at least
     (``support`` - ``error``) * N. Columns: url, hits.
     """
-    counters = int(round(1 / error))
-    occ = url_occurrences(log)
-    summaries = occ.mapInPandas(_misra_gries(counters, "url"), "url string, hits long")
-    merged = summaries.groupBy("url").agg(F.sum("hits").alias("hits"))
-    # The merged summaries (at most tasks x counters rows) are kept once in the shared
-    # checkpoint folder; N, the merged row of the tasks' totals, and the report both
-    # read them, so the Python summaries run once.
-    shared_dir(log.sparkSession)
-    merged = merged.checkpoint(eager=True)
+    merged = _merged_summaries(url_occurrences(log), int(round(1 / error)))
+    # N, the merged row of the tasks' totals, is read as a scalar subquery.
     total = merged.select(F.max(F.when(F.col("url").isNull(), F.col("hits")))).scalar()
     floor = total * F.lit(support - error)
     return merged.where(F.col("url").isNotNull() & (F.col("hits") >= floor)).select("url", "hits")
+
+
+def top_urls_two_pass(
+    log: DataFrame, k: int = 10, counters: int = 2000, max_broadcast_bytes: int = 64 << 20
+) -> DataFrame:
+    """The exact k most requested URLs without shuffling every distinct URL.
+
+    Pass one builds the merged Misra-Gries summaries: each URL's estimate undercounts
+    by at most err = N / (counters + 1), and a URL missing from them occurs at most
+    err times. The k-th largest estimate t is a lower bound of the k-th largest true
+    count, so only URLs whose estimate + err reaches t can be in the top k. When
+    t > err, pass two counts exactly those candidates (a broadcast semi-join of at
+    most ``max_broadcast_bytes`` of URL text) and ranks them. Otherwise, or when the
+    candidates are too large to broadcast, it falls back to the one-pass exact
+    ranking. Either way the result equals :func:`loglens.operators.reports.top_urls`.
+    Columns: url, hits.
+    """
+    occ = url_occurrences(log)
+    merged = _merged_summaries(occ, counters)
+    total = merged.where(F.col("url").isNull()).select("hits").first()
+    n = total["hits"] if total else 0
+    err = n / (counters + 1)
+    kth = (
+        merged.where(F.col("url").isNotNull())
+        .orderBy(F.desc("hits"), F.asc("url"))
+        .limit(k)
+        .agg(F.min("hits").alias("t"), F.count(F.lit(1)).alias("found"))
+        .first()
+    )
+    if kth["found"] == k and kth["t"] > err:
+        candidates = merged.where(F.col("url").isNotNull() & (F.col("hits") + F.lit(err) >= F.lit(kth["t"])))
+        size = candidates.agg(F.sum(F.length("url") + F.lit(16)).alias("b")).first()["b"] or 0
+        if size <= max_broadcast_bytes:
+            exact = (
+                occ.join(F.broadcast(candidates.select("url")), "url", "left_semi")
+                .groupBy("url")
+                .agg(F.count(F.lit(1)).alias("hits"))
+            )
+            return top_k(exact, [F.desc("hits"), F.asc("url")], k)
+    return top_urls(log, k)

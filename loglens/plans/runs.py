@@ -34,8 +34,16 @@ def top_hosts(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_hosts(_log(spark, root))
 
 
+# An input read in at least this many tasks ranks URLs in two passes (summaries,
+# then exact counts of the few candidates) instead of shuffling every distinct URL.
+TWO_PASS_MIN_TASKS = 256
+
+
 def top_urls(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_urls(_log(spark, root))
+    log = _log(spark, root)
+    if log.rdd.getNumPartitions() >= TWO_PASS_MIN_TASKS:
+        return sketches.top_urls_two_pass(log)
+    return reports.top_urls(log)
 
 
 def total_bytes(spark: SparkSession, root: str) -> DataFrame:

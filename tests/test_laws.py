@@ -145,3 +145,23 @@ def test_redelivered_files_against_direct_comparison(spark, data_dir, folder):
                            found and contents.get(name, []) == contents.get(original, [])))
     got = {tuple(r) for r in runs.redelivered_files(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_two_pass_top_urls_is_exact(spark, data_dir, folder):
+    log = tables.access_records(spark, f"{data_dir}/{folder}")
+    assert [tuple(r) for r in sketches.top_urls_two_pass(log.repartition(5)).collect()] == [
+        tuple(r) for r in reports.top_urls(log).collect()]
+
+
+@pytest.mark.parametrize("shape", ["skewed", "flat", "few"])
+def test_two_pass_top_urls_on_made_up_shapes(spark, shape):
+    if shape == "skewed":
+        urls = [f"/u{i % 40}" if i % 3 else f"/hot{i % 4}" for i in range(30000)] + [f"/tail/{i}" for i in range(20000)]
+    elif shape == "flat":
+        urls = [f"/flat/{i}" for i in range(30000)] + ["/a"] * 3
+    else:
+        urls = ["/x", "/y", "/x"]
+    log = spark.createDataFrame([(f"GET {u} HTTP/1.0",) for u in urls], "request string").repartition(6)
+    got = [tuple(r) for r in sketches.top_urls_two_pass(log, k=10, counters=200).collect()]
+    assert got == [tuple(r) for r in reports.top_urls(log, 10).collect()]
