@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import diff_rows, duck, same_rows
+from rowcompare import diff_rows, duck, same_rows
 from loglens.operators import quality, reports, sessions, timeseries
 from loglens.plans import runs
 
