@@ -3,6 +3,7 @@
     python -m loglens top-get-hosts --input logs/2024-07 logs/2024-08 --output out/top-hosts
     python -m loglens period-bytes --period 2024-07=logs/2024-07 --period 2024-08=logs/2024-08 --output out/bytes
     python -m loglens closed-windows --source 'logs/*/*.log' --output out/days --checkpoint ckpt/days
+    python -m loglens report top_urls_per_day --tables /data/delivery --output out/urls-per-day
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
 decides the master and resources.
@@ -14,7 +15,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from loglens.plans import jobs
+from loglens.plans import jobs, runs
+from loglens.sources.sinks import write_parquet_copy, write_report
 from loglens.streaming import jobs as streams
 
 BATCH = {
@@ -37,6 +39,14 @@ STREAMS = {
 }
 
 
+def report_names() -> list[str]:
+    """Reports that run over a folder of delivered tables."""
+    return sorted(
+        name for name, f in vars(runs).items()
+        if callable(f) and not name.startswith("_") and getattr(f, "__module__", "") == runs.__name__
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="loglens", description="Web access-log jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -64,10 +74,21 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    p = sub.add_parser("report", help="run a report over a folder of delivered tables")
+    p.add_argument("name", choices=report_names())
+    p.add_argument("--tables", required=True, help="folder with access_records/log_lines/log_files.parquet")
+    p.add_argument("--output", required=True)
+    p.add_argument("--format", choices=("csv", "parquet"), default="csv")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"loglens-{args.job}").getOrCreate()
-    if args.job in BATCH:
+    if args.job == "report":
+        result = getattr(runs, args.name)(spark, args.tables)
+        if args.format == "csv":
+            write_report(result, args.output)
+        else:
+            write_parquet_copy(result, args.output)
+    elif args.job in BATCH:
         BATCH[args.job](spark, args.input, args.output)
     elif args.job == "period-bytes":
         jobs.period_bytes_job(spark, dict(p.split("=", 1) for p in args.period), args.output)
