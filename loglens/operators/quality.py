@@ -187,3 +187,30 @@ def redelivered_files(files: DataFrame, lines: DataFrame, suffix: str = "-r1.log
         "original_lines",
         F.coalesce(same, F.lit(False)).alias("same_content"),
     )
+
+
+def file_offsets(lines: DataFrame) -> DataFrame:
+    """Time-zone offsets per delivered file, to check that each collector writes one
+    offset per file. One row per file with at least one line whose zone is a sign and
+    four digits: file_name, collector (the file name before ``-x``), offset (the most
+    frequent zone, the smallest text on ties), offsets (distinct zones), lines (lines
+    with a valid zone)."""
+    zones = (
+        parse_lines(lines.select("file_name", "value"), keep=("file_name",))
+        .where(F.col("tz_raw").rlike(r"^[+-][0-9]{4}\]$"))
+        .select("file_name", F.regexp_replace("tz_raw", r"\]$", "").alias("zone"))
+    )
+    per_zone = zones.groupBy("file_name", "zone").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_zone.groupBy("file_name").agg(
+        F.min(F.struct((-F.col("n")).alias("m"), F.col("zone").alias("zone"))).alias("top"),
+        F.count(F.lit(1)).alias("offsets"),
+        F.sum("n").alias("lines"),
+    )
+    collector = F.regexp_extract(F.regexp_extract("file_name", r"([^/]+)$", 1), r"^(.*?)-x", 1)
+    return per_file.select(
+        "file_name",
+        collector.alias("collector"),
+        F.col("top.zone").alias("offset"),
+        F.col("offsets").cast("long").alias("offsets"),
+        F.col("lines").cast("long").alias("lines"),
+    )

@@ -291,3 +291,7 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     return quality.redelivered_files(tables.log_files(spark, root), tables.log_lines(spark, root))
+
+
+def file_offsets(spark: SparkSession, root: str) -> DataFrame:
+    return quality.file_offsets(_lines(spark, root))
