@@ -185,16 +185,27 @@ def parse_lines(
     )
     carried = [*keep, "_line", "_wf"]
     cut = _with_well_formed_cuts(flagged, "_line", carried)
+    # The general tokenizer runs only for lines that are not well-formed, and in its
+    # own projections, so each step's generated code stays small enough to be compiled.
     line = F.col("_line")
-    tokens = split_fields(line)
-    open_at = _open_index(line)
+    general_only = ~F.col("_wf")
+    tokenized = cut.select(
+        *carried, "_head", "_request", "_tail",
+        F.when(general_only, split_fields(line)).alias("_tok"),
+        F.when(general_only, _open_index(line)).alias("_open"),
+    )
+    n = len(layout.fields)
+    general = tokenized.select(
+        *keep, "_wf", "_head", "_request", "_tail",
+        F.when(general_only, F.array(*[_field(F.col("_tok"), F.col("_open"), i + 1) for i in range(n)])).alias("_gen"),
+    )
     fast = _well_formed_fields()
     texts = []
     for i, f in enumerate(layout.fields):
-        general = _field(tokens, open_at, i + 1)
-        text = F.when(F.col("_wf"), fast[i]).otherwise(general) if i < len(fast) else general
+        other = F.try_element_at(F.col("_gen"), F.lit(i + 1))
+        text = F.when(F.col("_wf"), fast[i]).otherwise(other) if i < len(fast) else other
         texts.append(text.alias(f.name))
-    raw = cut.select(*[F.col(c) for c in keep], *texts)
+    raw = general.select(*[F.col(c) for c in keep], *texts)
     parsed = raw.select(*[F.col(c) for c in keep], *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in layout.fields])
     if schema is not None:
         return parsed
