@@ -19,6 +19,8 @@ line, and array functions pick the fields, so rows never leave the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -151,6 +153,19 @@ def _well_formed_fields() -> list[Column]:
     ]
 
 
+def _parse_boundary(parsed: DataFrame) -> DataFrame:
+    """End the parse with named metrics (parsed lines, lines without a readable time).
+
+    The metrics node also keeps later filters on parsed fields (such as
+    ``request IS NOT NULL``) above the parse: Catalyst would otherwise push them
+    through the parse projections and evaluate the whole parse inside the filter
+    and again in the projections."""
+    metrics = [F.count(F.lit(1)).alias("lines")]
+    if "ts" in parsed.columns:
+        metrics.append(F.count(F.when(F.col("ts").isNull(), F.lit(1))).alias("unreadable_time"))
+    return parsed.observe(f"clf_parse_{uuid.uuid4().hex[:12]}", *metrics)
+
+
 def parse_lines(
     lines: DataFrame,
     column: str = "value",
@@ -208,9 +223,9 @@ def parse_lines(
     raw = general.select(*[F.col(c) for c in keep], *texts)
     parsed = raw.select(*[F.col(c) for c in keep], *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in layout.fields])
     if schema is not None:
-        return parsed
+        return _parse_boundary(parsed)
     ts = offset_instant(F.col("ts_raw"), F.col("tz_raw")) if use_offset else wall_clock_ts(F.col("ts_raw"))
-    parsed = parsed.withColumn("ts", ts)
+    parsed = _parse_boundary(parsed.withColumn("ts", ts))
     if strict:
         parsed = parsed.where(F.col("status").isNotNull() & F.col("bytes").isNotNull())
     return parsed

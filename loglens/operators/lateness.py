@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.functions.parsing import parse_lines
-from loglens.session import shared_dir
+from loglens.session import materialize
 
 
 def file_watermarks(files: DataFrame, kept: DataFrame, delay_seconds: int, bucket_seconds: int = 60) -> DataFrame:
@@ -59,10 +59,9 @@ def late_lines(
     parsed = parse_lines(lines.select("file_name", "line_no", "value"), keep=("file_name", "line_no"))
     kept = parsed.where(F.col("request").isNotNull() & F.col("ts").isNotNull()).select("file_name", "line_no", "ts")
     # Both passes (per-file maxima, then the late test) read the parsed rows: parse
-    # the raw text once and keep the three narrow columns in the shared checkpoint
+    # the raw text once and keep the three narrow columns as a table in the shared
     # folder, which also survives the loss of an executor.
-    shared_dir(kept.sparkSession)
-    kept = kept.checkpoint(eager=True)
+    kept = materialize(kept, "kept-lines")
     marks = file_watermarks(files, kept.select("file_name", "ts"), delay_seconds)
     window_end = F.timestamp_micros(
         F.unix_micros(tp.floor_to(F.col("ts"), window_seconds)) + F.lit(window_seconds * tp.MICROS_PER_SECOND)

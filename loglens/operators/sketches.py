@@ -13,7 +13,7 @@ from loglens.functions import timeparse as tp
 from loglens.functions.request import url_tokens
 from loglens.operators.ranking import top_k
 from loglens.operators.reports import top_urls, url_occurrences
-from loglens.session import shared_dir
+from loglens.session import materialize
 
 
 def approx_distinct_hosts_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -90,13 +90,12 @@ def _misra_gries(counters: int, item: str) -> object:
 
 
 def _merged_summaries(occ: DataFrame, counters: int) -> DataFrame:
-    """Misra-Gries summaries of every task merged per URL, kept once in the shared
-    checkpoint folder (at most tasks x counters rows). The row with a NULL url holds
+    """Misra-Gries summaries of every task merged per URL, written once as a table in
+    the shared folder (at most tasks x counters rows). The row with a NULL url holds
     N, the number of occurrences."""
     summaries = occ.mapInPandas(_misra_gries(counters, "url"), "url string, hits long")
     merged = summaries.groupBy("url").agg(F.sum("hits").alias("hits"))
-    shared_dir(occ.sparkSession)
-    return merged.checkpoint(eager=True)
+    return materialize(merged, "url-summaries")
 
 
 def approx_top_urls(log: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:

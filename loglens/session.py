@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -46,3 +46,13 @@ def join_path(root: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and read it back,
+    cutting the lineage. Unlike an eager ``checkpoint()``, which computes its input
+    once to count it and again to save it, the table is computed once; it survives the
+    loss of an executor because it lives on the shared file system."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
