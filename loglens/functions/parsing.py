@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -153,8 +153,9 @@ def _well_formed_fields() -> list[Column]:
     ]
 
 
-def _parse_boundary(parsed: DataFrame) -> DataFrame:
-    """End the parse with named metrics (parsed lines, lines without a readable time).
+def _parse_boundary(parsed: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """End the parse with named metrics (parsed lines, lines without a readable time),
+    recorded in ``observation`` when one is given.
 
     The metrics node also keeps later filters on parsed fields (such as
     ``request IS NOT NULL``) above the parse: Catalyst would otherwise push them
@@ -163,7 +164,7 @@ def _parse_boundary(parsed: DataFrame) -> DataFrame:
     metrics = [F.count(F.lit(1)).alias("lines")]
     if "ts" in parsed.columns:
         metrics.append(F.count(F.when(F.col("ts").isNull(), F.lit(1))).alias("unreadable_time"))
-    return parsed.observe(f"clf_parse_{uuid.uuid4().hex[:12]}", *metrics)
+    return parsed.observe(observation or f"clf_parse_{uuid.uuid4().hex[:12]}", *metrics)
 
 
 def parse_lines(
@@ -174,6 +175,7 @@ def parse_lines(
     keep: tuple[str, ...] = (),
     schema: StructType | None = None,
     drop_blank: bool = True,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Parse a column of raw CLF lines into the typed log table.
 
@@ -184,7 +186,8 @@ def parse_lines(
     columns to carry along (for example ``file_name``). ``schema`` replaces the fixed
     eight-field layout with a caller-supplied positional one; it then returns the
     layout's fields only, with no ``ts``. ``drop_blank=False`` keeps blank lines as
-    rows whose fields are all NULL.
+    rows whose fields are all NULL. ``observation`` receives the parse metrics
+    ``lines`` and ``unreadable_time`` once an action has run.
 
     Well-formed lines, nearly all of a real log, are cut with plain string functions;
     only the others go through the general field tokenizer. Both give the same
@@ -223,9 +226,9 @@ def parse_lines(
     raw = general.select(*[F.col(c) for c in keep], *texts)
     parsed = raw.select(*[F.col(c) for c in keep], *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in layout.fields])
     if schema is not None:
-        return _parse_boundary(parsed)
+        return _parse_boundary(parsed, observation)
     ts = offset_instant(F.col("ts_raw"), F.col("tz_raw")) if use_offset else wall_clock_ts(F.col("ts_raw"))
-    parsed = _parse_boundary(parsed.withColumn("ts", ts))
+    parsed = _parse_boundary(parsed.withColumn("ts", ts), observation)
     if strict:
         parsed = parsed.where(F.col("status").isNotNull() & F.col("bytes").isNotNull())
     return parsed

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,11 +55,13 @@ def read_log(
     use_offset: bool = False,
     schema: StructType | None = None,
     root: str | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Read CLF files into the typed log table (eight fields plus ``ts``).
 
     With ``root``, each row also carries ``file_name`` (its file's path relative to
-    ``root``) and ``period`` (the folder of its file).
+    ``root``) and ``period`` (the folder of its file). ``observation`` receives the
+    parse metrics (see :func:`loglens.functions.parsing.parse_lines`).
     """
     lines = read_lines(spark, paths)
     keep: tuple[str, ...] = ()
@@ -71,7 +73,7 @@ def read_log(
             "value",
         )
         keep = ("file_name", "period")
-    return parse_lines(lines, strict=strict, use_offset=use_offset, keep=keep, schema=schema)
+    return parse_lines(lines, strict=strict, use_offset=use_offset, keep=keep, schema=schema, observation=observation)
 
 
 def read_log_stream(

@@ -146,3 +146,11 @@ def test_rendered_files_match_table_parse(spark, data_dir, tmp_path, folder):
     assert from_files.exceptAll(from_table).count() == 0
     assert from_table.exceptAll(from_files).count() == 0
     assert os.path.isdir(dirs[0])
+
+
+def test_parse_metrics(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation("parse")
+    rows = parse_lines(_frame(spark), observation=seen).collect()
+    assert seen.get == {"lines": len(rows), "unreadable_time": sum(r.ts is None for r in rows)}
