@@ -75,6 +75,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--once", action="store_true", help="take what has arrived, then stop")
         p.add_argument("--max-files", type=int, default=1, help="files per micro-batch (default 1)")
+        p.add_argument("--state-partitions", type=int, help="state partitions of a new checkpoint")
     p = sub.add_parser("report", help="run a report over a folder of delivered tables")
     p.add_argument("name", choices=report_names())
     p.add_argument("--tables", required=True, help="folder with access_records/log_lines/log_files.parquet")
@@ -106,9 +107,12 @@ def main(argv: list[str] | None = None) -> None:
         streams.stream_dedup_lines(spark, args.source, args.root, args.output, args.checkpoint).awaitTermination()
     else:
         trigger = {"availableNow": True} if args.once else None
-        STREAMS[args.job](
-            spark, args.source, args.output, args.checkpoint, max_files=args.max_files, trigger=trigger
-        ).awaitTermination()
+        partitions = args.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with streams.state_partitions(spark, partitions):
+            query = STREAMS[args.job](
+                spark, args.source, args.output, args.checkpoint, max_files=args.max_files, trigger=trigger
+            )
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

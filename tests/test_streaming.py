@@ -137,3 +137,14 @@ def test_hourly_counts_and_estimated_hosts(spark, tmp_path):
     assert hours == [(T(2024, 3, 1, 10), 1, 10), (T(2024, 3, 2, 12), 1, 20)]
     hosts = sorted((r.window_start, r.requests, r.hosts) for r in read_parquet_copy(spark, str(tmp_path / "a")).collect())
     assert hosts == [(T(2024, 3, 1, 10), 1, 1), (T(2024, 3, 2, 12), 1, 1)]
+
+
+def test_state_partitions_apply_at_start_only(spark, tmp_path):
+    src, glob = setup(tmp_path)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with jobs.state_partitions(spark, 3):
+        query = jobs.stream_window_bytes(spark, glob, str(tmp_path / "o"), str(tmp_path / "c"), trigger=BOUNDED)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    query.awaitTermination()
+    offsets = sorted((tmp_path / "c" / "offsets").iterdir())[0].read_text()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
