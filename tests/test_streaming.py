@@ -146,5 +146,5 @@ def test_state_partitions_apply_at_start_only(spark, tmp_path):
         query = jobs.stream_window_bytes(spark, glob, str(tmp_path / "o"), str(tmp_path / "c"), trigger=BOUNDED)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     query.awaitTermination()
-    offsets = sorted((tmp_path / "c" / "offsets").iterdir())[0].read_text()
+    offsets = (tmp_path / "c" / "offsets" / "0").read_text()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
