@@ -148,3 +148,11 @@ def test_state_partitions_apply_at_start_only(spark, tmp_path):
     query.awaitTermination()
     offsets = (tmp_path / "c" / "offsets" / "0").read_text()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+
+
+def test_closed_windows_in_one_batch_keep_the_late_row(spark, tmp_path):
+    src, glob = setup(tmp_path)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.stream_closed_windows(spark, glob, out, ckpt, max_files=None, trigger=BOUNDED).awaitTermination()
+    got = {r.window_start.day: r.total_bytes for r in jobs.read_closed_windows(spark, out).collect()}
+    assert got == {1: 15, 2: 20}
