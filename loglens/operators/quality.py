@@ -17,8 +17,9 @@ REASON_BAD_TIME = "bad_time"
 def line_verdict(value: Column) -> Column:
     """Quarantine reason of a raw line: ``malformed`` when it is not a well-formed
     CLF line, ``bad_time`` when it is but its date is not a valid time, else NULL."""
+    # The date group is never empty in a well-formed line, so one match decides both.
     date = F.regexp_extract(value, WELL_FORMED_PATTERN, 1)
-    well_formed = value.rlike(WELL_FORMED_PATTERN)
+    well_formed = date != ""
     bad_time = tp.parse_utc(date, tp.CLF_TIME_FORMAT).isNull()
     return (
         F.when(~well_formed, F.lit(REASON_MALFORMED))
