@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loglens.functions import timeparse as tp
 from loglens.functions.parsing import LOG_COLUMNS, WELL_FORMED_PATTERN, is_blank, parse_lines
 from loglens.operators.reports import EVENT_TIME_SQL
+from loglens.session import materialize
 
 REASON_MALFORMED = "malformed"
 REASON_BAD_TIME = "bad_time"
@@ -57,17 +58,40 @@ def split_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return parse_lines(clean, keep=keep)
 
 
-def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank line texts that occur in two or more rows. Columns: value,
-    occurrences, files."""
+def _repeated_values(lines: DataFrame) -> DataFrame:
     return (
-        lines.where(~is_blank(F.col("value")))
-        .groupBy("value")
+        lines.groupBy("value")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("file_name").alias("files"))
         .where(F.col("occurrences") >= 2)
     )
 
 
+def duplicate_lines(lines: DataFrame, max_broadcast_digests: int = 2_000_000) -> DataFrame:
+    """Non-blank line texts that occur in two or more rows. Columns: value,
+    occurrences, files.
+
+    Most lines occur once, so the text is not shuffled for all of them: first each
+    line's 128-bit digest is counted (a 16-byte key per line), then only lines whose
+    digest repeats are grouped by their exact text, through a broadcast semi-join of
+    the repeated digests. Grouping the second step by the text itself keeps the result
+    exact even if two texts shared a digest. When the repeated digests are too many to
+    broadcast, the lines are grouped by text in one pass."""
+    text = lines.where(~is_blank(F.col("value"))).select("file_name", "value")
+    digest = F.unhex(F.md5(F.col("value")))
+    repeated = (
+        text.select(digest.alias("digest"))
+        .groupBy("digest")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("digest")
+    )
+    repeated = materialize(repeated, "repeated-digests")
+    if repeated.count() > max_broadcast_digests:
+        return _repeated_values(text)
+    candidates = text.withColumn("digest", digest).join(F.broadcast(repeated), "digest", "left_semi")
+    return _repeated_values(candidates)
+
+
 def dedup_records(log: DataFrame) -> DataFrame:
     """Distinct rows, comparing every column (NULLs equal NULLs)."""
     return log.distinct()

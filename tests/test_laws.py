@@ -165,3 +165,13 @@ def test_two_pass_top_urls_on_made_up_shapes(spark, shape):
     log = spark.createDataFrame([(f"GET {u} HTTP/1.0",) for u in urls], "request string").repartition(6)
     got = [tuple(r) for r in sketches.top_urls_two_pass(log, k=10, counters=200).collect()]
     assert got == [tuple(r) for r in reports.top_urls(log, 10).collect()]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duplicate_lines_fallback_matches(spark, data_dir, folder):
+    from loglens.operators.quality import duplicate_lines
+
+    lines = tables.log_lines(spark, f"{data_dir}/{folder}")
+    two_step = sorted(map(repr, duplicate_lines(lines).collect()))
+    one_pass = sorted(map(repr, duplicate_lines(lines, max_broadcast_digests=0).collect()))
+    assert two_step == one_pass and len(two_step) > 0
