@@ -175,3 +175,13 @@ def test_duplicate_lines_fallback_matches(spark, data_dir, folder):
     two_step = sorted(map(repr, duplicate_lines(lines).collect()))
     one_pass = sorted(map(repr, duplicate_lines(lines, max_broadcast_digests=0).collect()))
     assert two_step == one_pass and len(two_step) > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_strict_rows_are_rows_of_the_full_parse(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    strict = runs.parse_log_strict(spark, root)
+    full = runs.parse_log(spark, root)
+    assert strict.exceptAll(full).count() == 0
+    assert strict.where(F.col("status").isNull() | F.col("bytes").isNull()).count() == 0
+    assert full.exceptAll(strict).where(F.col("status").isNotNull() & F.col("bytes").isNotNull()).count() == 0
