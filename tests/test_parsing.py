@@ -154,3 +154,18 @@ def test_parse_metrics(spark):
     seen = Observation("parse")
     rows = parse_lines(_frame(spark), observation=seen).collect()
     assert seen.get == {"lines": len(rows), "unreadable_time": sum(r.ts is None for r in rows)}
+
+
+def test_typed_custom_layout(spark):
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+    # A layout without the two dash columns, as some servers write: positions shift,
+    # so typed fields that do not hold integers come back NULL.
+    layout = StructType([
+        StructField("host", StringType()), StructField("ts_raw", StringType()), StructField("tz_raw", StringType()),
+        StructField("request", StringType()), StructField("status", IntegerType()), StructField("bytes", LongType()),
+    ])
+    rows = {r.host: r for r in parse_lines(_frame(spark), schema=layout).collect()}
+    a = rows["a.example"]
+    assert (a.ts_raw, a.tz_raw, a.request, a.status, a.bytes) == ("-", "-", "[01/Mar/2024:10:00:00", None, None)
+    assert list(parse_lines(_frame(spark), schema=layout).columns) == [f.name for f in layout.fields]
