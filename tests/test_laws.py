@@ -185,3 +185,12 @@ def test_strict_rows_are_rows_of_the_full_parse(spark, data_dir, folder):
     assert strict.exceptAll(full).count() == 0
     assert strict.where(F.col("status").isNull() | F.col("bytes").isNull()).count() == 0
     assert full.exceptAll(strict).where(F.col("status").isNotNull() & F.col("bytes").isNotNull()).count() == 0
+
+
+def test_two_pass_prunes_only_when_the_bound_allows(spark):
+    skewed = [f"/u{i % 40}" if i % 3 else f"/hot{i % 4}" for i in range(30000)] + [f"/tail/{i}" for i in range(20000)]
+    flat = [f"/flat/{i}" for i in range(30000)]
+    for urls, pruned in ((skewed, True), (flat, False)):
+        log = spark.createDataFrame([(f"GET {u} HTTP/1.0",) for u in urls], "request string").repartition(6)
+        plan = sketches.top_urls_two_pass(log, k=10, counters=200)._jdf.queryExecution().executedPlan().toString()
+        assert ("LeftSemi" in plan) == pruned
