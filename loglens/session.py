@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,9 +20,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in a local test session, a fresh local folder is made and
-    registered as the checkpoint directory.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only a
+    local session, whose tasks run in the driver's own process, may do without: there a
+    fresh local folder is made and registered as the checkpoint directory. On a cluster
+    each executor would write to its own disk, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -30,14 +32,51 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+            f"intermediate tables cannot be kept on one machine under master {sc.master}"
+        )
     local = tempfile.mkdtemp(prefix="loglens-")
     sc.setCheckpointDir(local)
     return local
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system's object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+# Work folder of each application and shared folder, made on first use.
+_work_folders: dict[tuple[str, str], str] = {}
+
+
+def work_folder(spark: SparkSession) -> str:
+    """This application's own folder for intermediate tables. Hadoop deletes it when the
+    driver's JVM ends, so nothing is left in the shared folder after a normal end."""
+    key = (spark.sparkContext.applicationId, shared_dir(spark))
+    if key not in _work_folders:
+        folder = f"{key[1]}/loglens-work/{uuid.uuid4().hex[:12]}"
+        fs, path = file_system(spark, folder)
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
+        _work_folders[key] = folder
+    return _work_folders[key]
+
+
 def new_work_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no earlier run has used."""
-    return f"{shared_dir(spark)}/loglens-work/{label}-{uuid.uuid4().hex[:12]}"
+    """A path in this application's work folder that nothing has used before."""
+    return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that is no longer read. Only paths made by
+    :func:`new_work_path` in this application are accepted."""
+    if not path.startswith(work_folder(spark) + "/"):
+        raise ValueError(f"not an intermediate table of this application: {path}")
+    fs, hpath = file_system(spark, path)
+    fs.delete(hpath, True)
 
 
 def join_path(root: str, *parts: str) -> str:
