@@ -54,22 +54,23 @@ LOG_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("ts", TimestampType(),
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
+# In all patterns \z is the end of the text; $ would also match before a final line break.
 # One match per field: a closed quoted field followed by a space or the end of the
 # line, or else the longest run of non-space characters (possibly empty).
-_FIELD_PATTERN = r'(?:^|(?<= ))(?:"[^"]*"(?= |$)|[^ ]*(?= |$))'
-_CLOSED_QUOTED = r'^"[^"]*"$'
+_FIELD_PATTERN = r'(?:^|(?<= ))(?:"[^"]*"(?= |\z)|[^ ]*(?= |\z))'
+_CLOSED_QUOTED = r'^"[^"]*"\z'
 # A line with an open quoted field: complete fields, each followed by one space
 # (group 1), then a '"' that does not start a closed quoted field. Possessive
 # quantifiers keep the match linear in the line length.
-_OPEN_FIELD_PATTERN = r'^((?:(?:"[^"]*+"|[^ "][^ ]*+|) )*+)"(?![^"]*+"(?: |$))'
+_OPEN_FIELD_PATTERN = r'^((?:(?:"[^"]*+"|[^ "][^ ]*+|) )*+)"(?![^"]*+"(?: |\z))'
 # One complete field with its trailing space, to count the fields before an open one.
 _FIELD_AND_SPACE = r'(?:"[^"]*+"|[^ "][^ ]*+)? '
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 # A well-formed line as a whole: host ident auth_user [date zone] "request" status
 # bytes, then optionally one space and any text. Groups: 1 = date.
 WELL_FORMED_PATTERN = (
-    r'^[^ ]+ [^ ]+ [^ ]+ \[([^ ]+) [^ ]+\] "[^"]*" [0-9]{1,3} (?:[0-9]+|-)(?: .*)?$'
+    r'(?s)^[^ ]+ [^ ]+ [^ ]+ \[([^ ]+) [^ ]+\] "[^"]*" [0-9]{1,3} (?:[0-9]+|-)(?: .*)?\z'
 )
 
 
@@ -108,18 +109,6 @@ def _field(tokens: Column, open_at: Column, i: int) -> Column:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a batch input with fewer partitions than the cluster has cores one
-    partition per core, so the CPU-heavy parse uses every core. A large input
-    (more files or row groups than cores) is returned unchanged, with no shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _as_int(text: Column, dtype: DataType) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
 
@@ -154,15 +143,16 @@ def _well_formed_fields() -> list[Column]:
 
 
 def _parse_boundary(parsed: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """End the parse with named metrics (parsed lines, lines without a readable time),
-    recorded in ``observation`` when one is given.
+    """End the parse with a metrics node. It counts the parsed lines and, into an
+    ``observation`` when one is given, the lines without a readable time; counting those
+    always would parse the time of every line, also where no report needs it.
 
     The metrics node also keeps later filters on parsed fields (such as
     ``request IS NOT NULL``) above the parse: Catalyst would otherwise push them
     through the parse projections and evaluate the whole parse inside the filter
     and again in the projections."""
     metrics = [F.count(F.lit(1)).alias("lines")]
-    if "ts" in parsed.columns:
+    if observation is not None and "ts" in parsed.columns:
         metrics.append(F.count(F.when(F.col("ts").isNull(), F.lit(1))).alias("unreadable_time"))
     return parsed.observe(observation or f"clf_parse_{uuid.uuid4().hex[:12]}", *metrics)
 
@@ -194,7 +184,6 @@ def parse_lines(
     fields for a well-formed line.
     """
     layout = schema or RAW_SCHEMA
-    lines = spread_small_input(lines)
     if drop_blank:
         lines = lines.where(~is_blank(F.col(column)))
     value = F.col(column)

@@ -6,9 +6,9 @@ event time of all earlier batches minus the delay. This batch job finds those ro
 from the line and file tables, so a stream's losses can be audited without running it.
 
 The watermark of a file is an exclusive running maximum over files ordered by arrival.
-It is computed in two levels so no task holds every file: a running maximum inside
-each arrival bucket (one window partition per bucket), and one over the per-bucket
-maxima, a table bounded by the time span divided by the bucket width.
+It is computed in two levels so no task holds every file: the files are split into ranges
+of arrival order with similar numbers of files, however many arrive in one minute; then a
+running maximum inside each range is combined with one over the maxima of the ranges.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ from loglens.functions.parsing import parse_lines
 from loglens.session import materialize
 
 
-def file_watermarks(files: DataFrame, kept: DataFrame, delay_seconds: int, bucket_seconds: int = 60) -> DataFrame:
+def file_watermarks(files: DataFrame, kept: DataFrame, delay_seconds: int) -> DataFrame:
     """Watermark in force when each file's batch starts. ``kept`` holds
     (file_name, ts) of the rows that reach the stateful operator. Columns:
     file_name, watermark (NULL before the first file with rows)."""
     per_file = kept.groupBy("file_name").agg(F.max("ts").alias("max_ts"))
     arrivals = files.select("file_name", F.col("modified_ts").cast("timestamp").alias("modified_ts"))
-    ordered = arrivals.join(per_file, "file_name").withColumn(
-        "bucket", tp.floor_to(F.col("modified_ts"), bucket_seconds)
-    )
+    ranges = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = arrivals.join(per_file, "file_name").repartitionByRange(ranges, "modified_ts", "file_name")
+    # Kept as a table, since the ranges come from a sample and must not change between uses.
+    ordered = materialize(ordered.withColumn("bucket", F.spark_partition_id()), "files-by-arrival")
     earlier_in_bucket = (
         Window.partitionBy("bucket")
         .orderBy("modified_ts", "file_name")

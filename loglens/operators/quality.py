@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from loglens.functions import timeparse as tp
 from loglens.functions.parsing import LOG_COLUMNS, WELL_FORMED_PATTERN, is_blank, parse_lines
 from loglens.operators.reports import EVENT_TIME_SQL
-from loglens.session import materialize
 
 REASON_MALFORMED = "malformed"
 REASON_BAD_TIME = "bad_time"
@@ -66,30 +65,10 @@ def _repeated_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_lines(lines: DataFrame, max_broadcast_digests: int = 2_000_000) -> DataFrame:
-    """Non-blank line texts that occur in two or more rows. Columns: value,
-    occurrences, files.
-
-    Most lines occur once, so the text is not shuffled for all of them: first each
-    line's 128-bit digest is counted (a 16-byte key per line), then only lines whose
-    digest repeats are grouped by their exact text, through a broadcast semi-join of
-    the repeated digests. Grouping the second step by the text itself keeps the result
-    exact even if two texts shared a digest. When the repeated digests are too many to
-    broadcast, the lines are grouped by text in one pass."""
-    text = lines.where(~is_blank(F.col("value"))).select("file_name", "value")
-    digest = F.unhex(F.md5(F.col("value")))
-    repeated = (
-        text.select(digest.alias("digest"))
-        .groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("digest")
-    )
-    repeated = materialize(repeated, "repeated-digests")
-    if repeated.count() > max_broadcast_digests:
-        return _repeated_values(text)
-    candidates = text.withColumn("digest", digest).join(F.broadcast(repeated), "digest", "left_semi")
-    return _repeated_values(candidates)
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank line texts that occur in two or more rows, counted in one pass whose tasks
+    combine equal lines before the shuffle. Columns: value, occurrences, files."""
+    return _repeated_values(lines.where(~is_blank(F.col("value"))))
 
 
 def dedup_records(log: DataFrame) -> DataFrame:
@@ -163,13 +142,15 @@ SELECT value, count(*) AS occurrences, count(DISTINCT file_name) AS files
 FROM log_lines WHERE regexp_matches(value, '[^ ]') GROUP BY value HAVING count(*) >= 2
 """
 
-QUARANTINED_LINES_SQL = f"""
-SELECT file_name, line_no, value,
-       CASE WHEN NOT regexp_full_match(value, '{WELL_FORMED_PATTERN}') THEN 'malformed' ELSE 'bad_time' END AS reason
-FROM log_lines
-WHERE regexp_matches(value, '[^ ]')
-  AND (NOT regexp_full_match(value, '{WELL_FORMED_PATTERN}')
-       OR try_strptime(regexp_extract(value, '{WELL_FORMED_PATTERN}', 1), '%d/%b/%Y:%H:%M:%S') IS NULL)
+QUARANTINED_LINES_SQL = r"""
+SELECT file_name, line_no, value, CASE WHEN well_formed THEN 'bad_time' ELSE 'malformed' END AS reason
+FROM (
+    SELECT *, regexp_full_match(
+        value, '[^ ]+( [^ ]+){2} \[[^ ]+ [^ ]+\] "[^"]*" [0-9][0-9]?[0-9]? ([0-9]+|-)( .*)?', 's'
+    ) AS well_formed
+    FROM log_lines WHERE replace(value, ' ', '') <> ''
+)
+WHERE NOT well_formed OR try_strptime(substr(split_part(value, ' ', 4), 2), '%d/%b/%Y:%H:%M:%S') IS NULL
 """
 
 
@@ -222,7 +203,7 @@ def file_offsets(lines: DataFrame) -> DataFrame:
     with a valid zone)."""
     zones = (
         parse_lines(lines.select("file_name", "value"), keep=("file_name",))
-        .where(F.col("tz_raw").rlike(r"^[+-][0-9]{4}\]$"))
+        .where(F.col("tz_raw").rlike(r"^[+-][0-9]{4}\]\z"))
         .select("file_name", F.regexp_replace("tz_raw", r"\]$", "").alias("zone"))
     )
     per_zone = zones.groupBy("file_name", "zone").agg(F.count(F.lit(1)).alias("n"))

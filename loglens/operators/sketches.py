@@ -3,17 +3,14 @@ hitters, each with a stated error bound and bounded memory per task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
 from loglens.functions.request import url_tokens
-from loglens.operators.ranking import top_k
-from loglens.operators.reports import top_urls, url_occurrences
-from loglens.session import materialize
+from loglens.operators.reports import url_occurrences
 
 
 def approx_distinct_hosts_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -59,96 +56,22 @@ def approx_bytes_quantiles_per_day(log: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def _misra_gries(counters: int, item: str) -> object:
-    """Per-partition Misra-Gries summary of ``item``: at most ``counters`` (item, count)
-    pairs whose counts undercount by at most n / (counters + 1), plus one row with
-    the partition's total n under a NULL item."""
-
-    limit = 4 * counters
-
-    def reduce(acc: pd.Series) -> pd.Series:
-        if len(acc) <= counters:
-            return acc
-        cut = acc.nlargest(counters + 1).iloc[-1]
-        acc = acc - cut
-        return acc[acc > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[item]
-            total += len(values)
-            acc = acc.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(acc) > limit:
-                acc = reduce(acc)
-        acc = reduce(acc)
-        out = pd.DataFrame({item: acc.index.astype(object), "hits": acc.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({item: [None], "hits": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def _merged_summaries(occ: DataFrame, counters: int) -> DataFrame:
-    """Misra-Gries summaries of every task merged per URL, written once as a table in
-    the shared folder (at most tasks x counters rows). The row with a NULL url holds
-    N, the number of occurrences."""
-    summaries = occ.mapInPandas(_misra_gries(counters, "url"), "url string, hits long")
-    merged = summaries.groupBy("url").agg(F.sum("hits").alias("hits"))
-    return materialize(merged, "url-summaries")
-
-
 def approx_top_urls(log: DataFrame, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Heavy-hitter URLs: every URL with at least ``support`` of all occurrences, found
-    with mergeable Misra-Gries summaries (one per task, ``1 / error`` counters each)
-    instead of an exact count of every distinct URL.
+    """Heavy-hitter URLs: every URL with at least ``support`` of all occurrences, found with
+    Spark's frequent-items sketch instead of an exact count of every distinct URL.
 
-    Estimated hits undercount by at most ``error`` * N, so every URL with at least
-    ``support`` * N occurrences is reported, and a reported URL has at least
-    (``support`` - ``error``) * N. Columns: url, hits.
+    Each task keeps a bounded number of counters, so estimated hits are off by at most
+    ``error`` * N: every URL with ``support`` * N occurrences is reported, and none with fewer
+    than (``support`` - 2 * ``error``) * N. Columns: url, hits.
     """
-    merged = _merged_summaries(url_occurrences(log), int(round(1 / error)))
-    # N, the merged row of the tasks' totals, is read as a scalar subquery.
-    total = merged.select(F.max(F.when(F.col("url").isNull(), F.col("hits")))).scalar()
-    floor = total * F.lit(support - error)
-    return merged.where(F.col("url").isNotNull() & (F.col("hits") >= floor)).select("url", "hits")
-
-
-def top_urls_two_pass(
-    log: DataFrame, k: int = 10, counters: int = 2000, max_broadcast_bytes: int = 64 << 20
-) -> DataFrame:
-    """The exact k most requested URLs without shuffling every distinct URL.
-
-    Pass one builds the merged Misra-Gries summaries: each URL's estimate undercounts
-    by at most err = N / (counters + 1), and a URL missing from them occurs at most
-    err times. The k-th largest estimate t is a lower bound of the k-th largest true
-    count, so only URLs whose estimate + err reaches t can be in the top k. When
-    t > err, pass two counts exactly those candidates (a broadcast semi-join of at
-    most ``max_broadcast_bytes`` of URL text) and ranks them. Otherwise, or when the
-    candidates are too large to broadcast, it falls back to the one-pass exact
-    ranking. Either way the result equals :func:`loglens.operators.reports.top_urls`.
-    Columns: url, hits.
-    """
-    occ = url_occurrences(log)
-    merged = _merged_summaries(occ, counters)
-    total = merged.where(F.col("url").isNull()).select("hits").first()
-    n = total["hits"] if total else 0
-    err = n / (counters + 1)
-    kth = (
-        merged.where(F.col("url").isNotNull())
-        .orderBy(F.desc("hits"), F.asc("url"))
-        .limit(k)
-        .agg(F.min("hits").alias("t"), F.count(F.lit(1)).alias("found"))
-        .first()
+    # At most this many URLs can have half the support.
+    most = math.ceil(2 / support)
+    tracked = max(most, math.ceil(5 / error))
+    found = url_occurrences(log).agg(
+        F.expr(f"approx_top_k(url, {most}, {tracked})").alias("top"), F.count("url").alias("total")
+    )
+    return (
+        found.select("total", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.col("total") * F.lit(support - error))
+        .select(F.col("top.item").alias("url"), F.col("top.count").alias("hits"))
     )
-    if kth["found"] == k and kth["t"] > err:
-        candidates = merged.where(F.col("url").isNotNull() & (F.col("hits") + F.lit(err) >= F.lit(kth["t"])))
-        size = candidates.agg(F.sum(F.length("url") + F.lit(16)).alias("b")).first()["b"] or 0
-        if size <= max_broadcast_bytes:
-            exact = (
-                occ.join(F.broadcast(candidates.select("url")), "url", "left_semi")
-                .groupBy("url")
-                .agg(F.count(F.lit(1)).alias("hits"))
-            )
-            return top_k(exact, [F.desc("hits"), F.asc("url")], k)
-    return top_urls(log, k)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import reports, timeseries
-from loglens.session import join_path, use_utc
+from loglens.session import file_system, join_path, materialize, use_utc
 from loglens.sources.logfiles import read_log
 from loglens.sources.sinks import read_parquet_copy, register_view, write_parquet_copy, write_report
 
@@ -41,9 +41,14 @@ def top_urls_job(spark: SparkSession, inputs: Sequence[str], output: str, k: int
 
 def period_bytes_job(spark: SparkSession, inputs: Mapping[str, str], output: str) -> None:
     """Read each period folder as its own input and write one report per period,
-    ``<output>/<period>``, with the period's total bytes over rows that have a host.
+    ``<output>/<period>``, with the period's total bytes over rows that have a host. Nothing is
+    written if any of them exists already.
     The period is the folder's label, not taken from timestamps."""
     use_utc(spark)
+    for period in inputs:
+        fs, path = file_system(spark, join_path(output, period))
+        if fs.exists(path):
+            raise FileExistsError(f"a report exists already: {join_path(output, period)}")
     for period, folder in inputs.items():
         total = reports.total_bytes_of_inputs({period: read_log(spark, folder)})
         write_report(total, join_path(output, period))
@@ -59,7 +64,9 @@ def day_size_bytes_job(spark: SparkSession, inputs: Sequence[str], rows: int = 2
     """Show bytes per 24-hour window and response size, largest totals first, and
     return the full ordered result."""
     use_utc(spark)
-    result = timeseries.window_bytes_by_size(read_log(spark, inputs), "24 hours")
+    # The files are read once; what is shown and returned comes from the small totals.
+    totals = materialize(timeseries.window_bytes_by_size(read_log(spark, inputs), "24 hours"), "window-bytes")
+    result = totals.orderBy(F.desc_nulls_last("total_bytes"), "window_start", "bytes")
     result.show(rows, truncate=False)
     return result
 

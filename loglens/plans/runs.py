@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from loglens.functions.parsing import parse_lines
 from loglens.operators import lateness, quality, reports, sessions, sketches, timeseries
-from loglens.session import new_work_path, use_utc
+from loglens.session import join_path, new_work_path, use_utc
 from loglens.sources import tables
 from loglens.sources.sinks import read_parquet_copy, read_report, register_view, write_parquet_copy, write_report
 
@@ -34,16 +34,8 @@ def top_hosts(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_hosts(_log(spark, root))
 
 
-# An input read in at least this many tasks ranks URLs in two passes (summaries,
-# then exact counts of the few candidates) instead of shuffling every distinct URL.
-TWO_PASS_MIN_TASKS = 256
-
-
 def top_urls(spark: SparkSession, root: str) -> DataFrame:
-    log = _log(spark, root)
-    if log.rdd.getNumPartitions() >= TWO_PASS_MIN_TASKS:
-        return sketches.top_urls_two_pass(log)
-    return reports.top_urls(log)
+    return reports.top_urls(_log(spark, root))
 
 
 def total_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -268,11 +260,12 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Run the quarantine split: quarantined lines go to their own folder and the
-    clean lines are parsed. Returns the quarantine as written."""
+    """Run the quarantine split: quarantined lines go to one folder, and the clean lines are
+    parsed into a table next to it. Returns the quarantine as written."""
     path = new_work_path(spark, "quarantine")
-    quality.split_quarantine(_lines(spark, root), path)
-    return read_parquet_copy(spark, path)
+    clean = quality.split_quarantine(_lines(spark, root), join_path(path, "quarantined"))
+    write_parquet_copy(clean, join_path(path, "parsed"))
+    return read_parquet_copy(spark, join_path(path, "quarantined"))
 
 
 def file_arrival_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def source_file() -> Column:
+    """Path of the file that a row was read from. Spark gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
+# Lines end at a newline only; by default Spark would also end one at a carriage return.
+NEWLINE = "\n"
+
+
 def relative_file(file_path: Column, root: str) -> Column:
     """Path of a source file relative to ``root`` (a qualified folder)."""
     prefix = root.rstrip("/") + "/"
@@ -43,9 +52,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw lines of the files under ``paths`` with the path of their file."""
-    return spark.read.format("text").load(_as_list(paths)).select(
-        F.col("_metadata.file_path").alias("file_path"), "value"
-    )
+    return spark.read.format("text").option("lineSep", NEWLINE).load(_as_list(paths)).select(source_file(), "value")
 
 
 def read_log(
@@ -89,10 +96,10 @@ def read_log_stream(
     micro-batch. With ``root``, rows carry ``file_name`` and ``period`` as in
     :func:`read_log`.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", NEWLINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    lines = reader.load(path).select(source_file(), "value")
     keep: tuple[str, ...] = ()
     if root is not None:
         base = qualified(spark, root)
@@ -111,4 +118,4 @@ def read_files_whole(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
+    return reader.load(path).select(source_file(), F.col("value").alias("text"))

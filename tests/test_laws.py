@@ -147,36 +147,6 @@ def test_redelivered_files_against_direct_comparison(spark, data_dir, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_two_pass_top_urls_is_exact(spark, data_dir, folder):
-    log = tables.access_records(spark, f"{data_dir}/{folder}")
-    assert [tuple(r) for r in sketches.top_urls_two_pass(log.repartition(5)).collect()] == [
-        tuple(r) for r in reports.top_urls(log).collect()]
-
-
-@pytest.mark.parametrize("shape", ["skewed", "flat", "few"])
-def test_two_pass_top_urls_on_made_up_shapes(spark, shape):
-    if shape == "skewed":
-        urls = [f"/u{i % 40}" if i % 3 else f"/hot{i % 4}" for i in range(30000)] + [f"/tail/{i}" for i in range(20000)]
-    elif shape == "flat":
-        urls = [f"/flat/{i}" for i in range(30000)] + ["/a"] * 3
-    else:
-        urls = ["/x", "/y", "/x"]
-    log = spark.createDataFrame([(f"GET {u} HTTP/1.0",) for u in urls], "request string").repartition(6)
-    got = [tuple(r) for r in sketches.top_urls_two_pass(log, k=10, counters=200).collect()]
-    assert got == [tuple(r) for r in reports.top_urls(log, 10).collect()]
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_duplicate_lines_fallback_matches(spark, data_dir, folder):
-    from loglens.operators.quality import duplicate_lines
-
-    lines = tables.log_lines(spark, f"{data_dir}/{folder}")
-    two_step = sorted(map(repr, duplicate_lines(lines).collect()))
-    one_pass = sorted(map(repr, duplicate_lines(lines, max_broadcast_digests=0).collect()))
-    assert two_step == one_pass and len(two_step) > 0
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_strict_rows_are_rows_of_the_full_parse(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
@@ -185,12 +155,3 @@ def test_strict_rows_are_rows_of_the_full_parse(spark, data_dir, folder):
     assert strict.exceptAll(full).count() == 0
     assert strict.where(F.col("status").isNull() | F.col("bytes").isNull()).count() == 0
     assert full.exceptAll(strict).where(F.col("status").isNotNull() & F.col("bytes").isNotNull()).count() == 0
-
-
-def test_two_pass_prunes_only_when_the_bound_allows(spark):
-    skewed = [f"/u{i % 40}" if i % 3 else f"/hot{i % 4}" for i in range(30000)] + [f"/tail/{i}" for i in range(20000)]
-    flat = [f"/flat/{i}" for i in range(30000)]
-    for urls, pruned in ((skewed, True), (flat, False)):
-        log = spark.createDataFrame([(f"GET {u} HTTP/1.0",) for u in urls], "request string").repartition(6)
-        plan = sketches.top_urls_two_pass(log, k=10, counters=200)._jdf.queryExecution().executedPlan().toString()
-        assert ("LeftSemi" in plan) == pruned

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rowcompare import diff_rows, duck, same_rows
+from rowcompare import as_rows, diff_rows, duck, same_rows
 from loglens.operators import quality, reports, sessions, timeseries
 from loglens.plans import runs
 
@@ -69,5 +69,5 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     got = run(spark, root).collect()
     want = duck(root).execute(sql).fetchall()
     assert same_rows(got, want), diff_rows(got, want)
-    if name in ORDERED and name not in {"window_bytes_by_size"}:
-        assert [tuple(r) for r in got][:50] == [tuple(r) for r in want][:50] or same_rows(got[:50], want[:50])
+    if name in ORDERED:
+        assert as_rows(got) == as_rows(want)

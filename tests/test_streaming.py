@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import lateness, reports, timeseries
@@ -156,3 +157,62 @@ def test_closed_windows_in_one_batch_keep_the_late_row(spark, tmp_path):
     jobs.stream_closed_windows(spark, glob, out, ckpt, max_files=None, trigger=BOUNDED).awaitTermination()
     got = {r.window_start.day: r.total_bytes for r in jobs.read_closed_windows(spark, out).collect()}
     assert got == {1: 15, 2: 20}
+
+
+def _rows(spark, path):
+    """Everything a stream has written, read back as text or rows."""
+    found = [p for p in path.rglob("part-*") if "_spark_metadata" not in str(p)]
+    if all(p.suffix == ".csv" for p in found):
+        return {str(p.parent.name): sorted(p.read_text().splitlines()) for p in found}
+    return sorted(map(repr, read_parquet_copy(spark, str(path)).collect()))
+
+
+STREAMS = {
+    "top urls": jobs.stream_top_urls,
+    "top hosts": jobs.stream_top_hosts,
+    "window bytes": jobs.stream_window_bytes,
+    "total bytes": jobs.stream_total_bytes,
+    "closed windows": jobs.stream_closed_windows,
+    "hourly counts": jobs.stream_hourly_counts,
+    "hourly hosts": jobs.stream_approx_hourly_hosts,
+    "other than ok": jobs.stream_non_ok_requests,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_replayed_batch_changes_nothing(spark, tmp_path, name):
+    src, glob = setup(tmp_path)
+    deliver(src, "f5.log", [line("e.example", 5, 1, 3).replace(" 200 ", " 404 ")], order=9)
+    source = str(src / "2024-03") if name == "total bytes" else glob
+    out, ckpt = tmp_path / "out", tmp_path / "ckpt"
+    with jobs.state_partitions(spark, 2):
+        STREAMS[name](spark, source, str(out), str(ckpt), trigger=BOUNDED).awaitTermination()
+    before = _rows(spark, out)
+    # As after a stop between a batch's output and its commit.
+    last = max((p for p in (ckpt / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    STREAMS[name](spark, source, str(out), str(ckpt), trigger=BOUNDED).awaitTermination()
+    assert before and _rows(spark, out) == before
+
+
+def test_old_output_needs_its_checkpoint(spark, tmp_path):
+    _, glob = setup(tmp_path)
+    out = str(tmp_path / "out")
+    jobs.stream_top_urls(spark, glob, out, str(tmp_path / "first"), trigger=BOUNDED).awaitTermination()
+    with pytest.raises(ValueError, match="earlier run"):
+        jobs.stream_top_urls(spark, glob, out, str(tmp_path / "second"), trigger=BOUNDED)
+
+
+def test_files_of_one_minute_are_spread_over_tasks(spark):
+    names = [f"f{i:03d}.log" for i in range(400)]
+    files = spark.createDataFrame(
+        [(n, "2024-03", T(2024, 3, 5), 0) for n in names],
+        "file_name string, period string, modified_ts timestamp, size_bytes long",
+    )
+    kept = spark.createDataFrame([(n, T(2024, 3, 1, i % 24, i // 24)) for i, n in enumerate(names)], "file_name string, ts timestamp")
+    got = {r.file_name: r.watermark for r in lateness.file_watermarks(files, kept, 3600).collect()}
+    largest = None
+    for i, n in enumerate(names):
+        assert got[n] == (largest - dt.timedelta(hours=1) if largest else None)
+        largest = max(largest or T(2024, 3, 1), T(2024, 3, 1, i % 24, i // 24))
