@@ -73,10 +73,15 @@ def _header(date: str) -> Column:
     )
 
 
-def build_index(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def _archive_of(digest: Column, archives: int) -> Column:
+    """A payload's archive follows from its digest alone."""
+    return F.pmod(F.xxhash64(digest), F.lit(archives))
+
+
+def build_index(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> tuple[DataFrame, int]:
     """One row per row of ``pages`` (page_id, url, html) with the place of its record:
     archive, offset, length; and page_id, url, payload_digest, payload_bytes, record_type,
-    refers_to and header. Exactly repeated rows share a record."""
+    refers_to and header; and the number of archives. Exactly repeated rows share a record."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     facts = materialize(
         pages.select(
@@ -104,11 +109,10 @@ def build_index(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES)
     )
     total = facts.agg(F.sum("payload_bytes")).first()[0] or 0
     archives = -(-total // archive_bytes) or 1
-    # A payload's archive follows from its digest alone; revisits go to archives of their own.
-    spread = F.when(F.col("record_type") == RESPONSE, F.xxhash64("payload_digest")).otherwise(F.xxhash64("page_id", "url"))
-    archive = F.pmod(spread, F.lit(archives)) + F.when(F.col("record_type") == RESPONSE, F.lit(0)).otherwise(F.lit(archives))
+    revisits = F.pmod(F.xxhash64("page_id", "url"), F.lit(archives))
+    archive = F.when(F.col("record_type") == RESPONSE, _archive_of(F.col("payload_digest"), archives)).otherwise(revisits)
     earlier = (
-        Window.partitionBy("archive")
+        Window.partitionBy("record_type", "archive")
         .orderBy("payload_digest", "page_id", "url")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -116,7 +120,7 @@ def build_index(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES)
         "offset", F.coalesce(F.sum(F.col("length") + len(SEPARATOR)).over(earlier), F.lit(0))
     )
     # Each repeated row gets its index row.
-    return placed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("row", "rows")
+    return placed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("row", "rows"), archives
 
 
 def _distinct_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,29 +141,37 @@ def write_archives(
     spark = pages.sparkSession
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", "html")
-    build_index(pages, date, archive_bytes).write.parquet(join_path(folder, "index"))
+    index, archives = build_index(pages, date, archive_bytes)
+    index.write.parquet(join_path(folder, "index"))
     index = spark.read.parquet(join_path(folder, "index"))
-    archives = (index.agg(F.max("archive")).first()[0] or 0) + 1
     columns = ["archive", "payload_digest", "page_id", "url", "header"]
     headers = index.select(*columns, "record_type").distinct()
     payload = F.coalesce(F.col("html"), F.lit(""))
     carried = pages.select(base32_sha1(payload).alias("payload_digest"), payload.alias("payload"))
     carried = carried.mapInPandas(_distinct_in_batch, "payload_digest string, payload string")
+    carried = carried.withColumn("archive", _archive_of(F.col("payload_digest"), archives))
+    # Each header meets its payload in the task that writes their archive, so a payload is
+    # moved once. Revisits have a header only.
     responses = F.col("record_type") == RESPONSE
-    places = headers.where(responses).select("payload_digest", "archive", "header")
-    stored = carried.groupBy("payload_digest").agg(F.first("payload").alias("payload")).join(places, "payload_digest")
-    stored = stored.select("archive", "payload_digest", F.concat("header", "payload").alias("record"))
-    _write(stored, join_path(folder, "responses"), ["payload_digest"], archives)
+    places = headers.where(responses).select("payload_digest", F.lit(None).cast("string").alias("payload"), "archive", "header")
+    stored = (
+        carried.withColumn("header", F.lit(None).cast("string"))
+        .unionByName(places)
+        .repartition(archives, "archive")
+        .groupBy("archive", "payload_digest")
+        .agg(F.concat(F.max("header"), F.max("payload")).alias("record"))
+    )
+    _write(stored, join_path(folder, "responses"), ["payload_digest"])
     revisits = headers.where(~responses).select("archive", "payload_digest", "page_id", "url", F.col("header").alias("record"))
-    _write(revisits, join_path(folder, "revisits"), ["payload_digest", "page_id", "url"], archives)
+    revisits = revisits.repartition(archives, "archive")
+    _write(revisits, join_path(folder, "revisits"), ["payload_digest", "page_id", "url"])
     return index
 
 
-def _write(records: DataFrame, folder: str, order: list[str], archives: int) -> None:
-    """One file per archive, its records in index order."""
+def _write(records: DataFrame, folder: str, order: list[str]) -> None:
+    """One file per archive, whose records are all in one task, in index order."""
     (
-        records.repartition(archives, "archive")
-        .sortWithinPartitions("archive", *order)
+        records.sortWithinPartitions("archive", *order)
         .select("archive", "record")
         .write.partitionBy("archive")
         .option("lineSep", SEPARATOR)
