@@ -177,6 +177,24 @@ def test_intervals_of_repeated_strings():
     assert len(groups) == len({text[k : k + 12] for k in range(len(text) - 11)})
 
 
+def test_no_stretch_with_a_common_string_is_left_out():
+    rng = np.random.default_rng(5)
+    pieces = [bytes(rng.integers(97, 99, int(n), dtype="u1")) for n in rng.integers(10, 70, 30)]
+    stretches = {}
+    for _ in range(80):
+        data = b"".join(pieces[i] for i in rng.integers(0, len(pieces), 5))
+        for anchor, first, last in zip(*repeats.anchors(data, 50)):
+            stretches[data[first : last + 50]] = anchor
+    holders = {}
+    for n, stretch in enumerate(stretches):
+        for at in range(len(stretch) - 49):
+            holders.setdefault(stretch[at : at + 50], set()).add(n)
+    expected = set().union(*(h for h in holders.values() if len(h) > 1))
+    found = repeats.may_share(list(stretches), np.array(list(stretches.values()), "u8"), 50)
+    assert expected and expected <= set(np.flatnonzero(found).tolist())
+    assert not found.all()
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((6, 16))
