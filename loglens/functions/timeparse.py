@@ -37,7 +37,7 @@ def wall_clock_ts(ts_raw: Column) -> Column:
 def offset_seconds(tz_raw: Column) -> Column:
     """Seconds east of UTC from ``tz_raw`` such as ``-0400]``; NULL unless it is a
     sign followed by four digits and the closing bracket."""
-    ok = tz_raw.rlike(r"^[+-][0-9]{4}\]$")
+    ok = tz_raw.rlike(r"^[+-][0-9]{4}\]\z")
     sign = F.when(tz_raw.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     hours = tz_raw.substr(2, 2).cast("int")
     minutes = tz_raw.substr(4, 2).cast("int")

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
+from loglens.functions.request import page
 from loglens.operators.reports import EVENT_TIME_SQL
+from loglens.session import materialize
 
 
 def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int = tp.SECONDS_PER_HOUR) -> DataFrame:
@@ -54,6 +56,42 @@ def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int =
     ).select("host", "session_start", "session_end", "requests", "total_bytes")
 
 
+def page_views(log: DataFrame) -> DataFrame:
+    """Rows that open a page: the path, without its query string, names no file or an ``.html``
+    one. Columns: host, ts, file_name, line_no, path."""
+    path = F.substring_index(page(F.col("request")), "?", 1)
+    name = F.substring_index("path", "/", -1)
+    return (
+        log.where("host IS NOT NULL AND ts IS NOT NULL")
+        .select("host", "ts", "file_name", "line_no", path.alias("path"))
+        .where(F.col("path").startswith("/") & (~name.contains(".") | F.lower(name).endswith(".html")))
+    )
+
+
+def page_transitions(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Moves between different pages that a host opened one after the other, at most ``gap``
+    apart. Needs the place of each row (file_name, line_no) to order equal times.
+
+    Views are ordered per host and hour, and only the first and last view of each hour meet
+    those of other hours, so no task holds all views of a busy host. Columns: from_page,
+    to_page, moves, hosts."""
+    views = materialize(page_views(log).withColumn("hour", tp.hour_start(F.col("ts"))), "page-views")
+    view = F.struct("ts", "file_name", "line_no", "path")
+    in_hour = Window.partitionBy("host", "hour").orderBy("ts", "file_name", "line_no")
+    within = views.select("host", F.lag(view).over(in_hour).alias("before"), view.alias("after"))
+    edges = views.groupBy("host", "hour").agg(F.min(view).alias("first"), F.max(view).alias("last"))
+    by_hour = Window.partitionBy("host").orderBy("hour")
+    across = edges.select("host", F.lag("last").over(by_hour).alias("before"), F.col("first").alias("after"))
+    moves = (
+        within.unionByName(across)
+        .where((F.col("before.path") != F.col("after.path"))
+               & (F.col("after.ts") <= F.col("before.ts") + F.expr(f"INTERVAL {gap}")))
+        .groupBy(F.col("before.path").alias("from_page"), F.col("after.path").alias("to_page"), "host")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return moves.groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("hosts"))
+
+
 # Reference SQL (DuckDB) for ``host_sessions`` over ``access_records``: a new visit
 # starts where the gap to the host's previous row exceeds 30 minutes.
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, StringType
 
 from loglens.functions.parsing import parse_lines
-from loglens.operators import lateness, quality, reports, sessions, sketches, timeseries
+from loglens.operators import lateness, quality, reports, sessions, sketches, timeseries, traffic
+from loglens.plans.tables import load_log, merge_site_log, merged_site_log
 from loglens.session import join_path, new_work_path, use_utc
 from loglens.sources import tables
 from loglens.sources.sinks import read_parquet_copy, read_report, register_view, write_parquet_copy, write_report
@@ -185,6 +186,18 @@ def host_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.host_sessions(_log(spark, root))
 
 
+def monthly_bandwidth_bill(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.monthly_bandwidth_bill(_log(spark, root))
+
+
+def traffic_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_spikes(_log(spark, root))
+
+
+def weekly_host_retention(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.weekly_host_retention(_log(spark, root))
+
+
 # Approximate reports.
 
 def approx_distinct_hosts_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -288,3 +301,22 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 def file_offsets(spark: SparkSession, root: str) -> DataFrame:
     return quality.file_offsets(_lines(spark, root))
+
+
+def referring_pages(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.referring_pages(_lines(spark, root))
+
+
+def log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered lines into a new clean table and return the account of each file."""
+    return load_log(_lines(spark, root), tables.log_files(spark, root), new_work_path(spark, "log-load"))
+
+
+def site_log(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the lines of a site's servers into a new table, returned in true time order."""
+    return merge_site_log(tables.site_lines(spark, root), new_work_path(spark, "site-log"))
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return sessions.page_transitions(merged_site_log(tables.site_lines(spark, root)))

@@ -2,6 +2,7 @@
 
 * ``log_lines``: one row per physical line of a delivered file (file_name, line_no, value);
 * ``log_files``: one row per delivered file (file_name, period, modified_ts, size_bytes);
+* ``site_lines``: lines of one site's servers, each in its own time zone, with the same columns;
 * ``access_records``: a typed copy of another server's log with the eight CLF fields
   and the ``period`` folder it is stored under.
 """
@@ -31,3 +32,7 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def log_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_files")
+
+
+def site_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "site_lines")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcompare import as_rows, diff_rows, duck, same_rows
-from loglens.operators import quality, reports, sessions, timeseries
+from loglens.operators import quality, reports, sessions, timeseries, traffic
 from loglens.plans import runs
 
 CASES = {
@@ -53,6 +53,10 @@ CASES = {
     "parquet_roundtrip": (runs.parquet_roundtrip, reports.ACCESS_RECORDS_SQL),
     "duplicate_lines": (runs.duplicate_lines, quality.REPEATED_LINES_SQL),
     "malformed_line_quarantine": (runs.malformed_line_quarantine, quality.QUARANTINED_LINES_SQL),
+    "monthly_bandwidth_bill": (runs.monthly_bandwidth_bill, traffic.BANDWIDTH_BILL_SQL),
+    "traffic_spikes": (runs.traffic_spikes, traffic.TRAFFIC_SPIKES_SQL),
+    "weekly_host_retention": (runs.weekly_host_retention, traffic.HOST_RETENTION_SQL),
+    "referring_pages": (runs.referring_pages, traffic.REFERRING_PAGES_SQL),
 }
 
 # Reports whose row order is part of the result.
