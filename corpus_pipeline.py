@@ -31,7 +31,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document already has."""
+    """Cut passages that an earlier document already has. Private keys are masked before: many
+    begin alike, and a cut there would leave a key without the line that it is found by."""
+    keys = [rule for rule in secrets.RULES if rule.long]
+    docs = docs.withColumn("text", secrets.redact(F.col("text"), keys))
     return _with_length(repeats.remove_repeats(docs))
 
 

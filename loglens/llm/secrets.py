@@ -27,13 +27,15 @@ from loglens.session import file_system, join_path, new_work_path
 class SecretRule(NamedTuple):
     """Matches of ``pattern``, leftmost and non-overlapping, whose ``group`` has at least
     ``min_length`` characters. ``masked`` finds the part that a redaction replaces, after
-    an optional group 1 that stays."""
+    an optional group 1 that stays. A ``long`` secret can hold matches of other rules, so it
+    is masked before them, while it is still in one piece."""
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
     masked: str | None = None
+    long: bool = False
 
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -44,12 +46,24 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A private key ends with its END line. Where that is missing, it ends with its base64 text:
+# the PEM headers, pieces of 16 characters or more, and one shorter piece, with line ends (also
+# written as \n), quotes and the like between them. Every repetition is possessive, so a long
+# key needs no deep stack.
+_BETWEEN = r"""(?:\\[nrt]|[\s"'`,;>#*|+\\])*+"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\x20?[\w,-]++)*+"
+    rf"(?:(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BETWEEN}[A-Za-z0-9+/=]++)?+)?+)"
+)
+
 # Formats of well-known issuers, and private keys.
 ISSUER_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY, long=True),
 )
 
 RULES = BASE_RULES + ISSUER_RULES
@@ -154,7 +168,7 @@ def scan_history(
 
 def redact(text: Column, rules: Sequence[SecretRule] = RULES, mask: str = "[REDACTED]") -> Column:
     """The text with every secret value replaced by ``mask``; assignments keep their name."""
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: not r.long):
         text = F.regexp_replace(text, rule.masked or f"(){rule.pattern}", f"$1{mask}")
     return text
 

@@ -99,6 +99,36 @@ def test_secret_spans_and_ledger(spark, tmp_path):
     assert secrets.scan_history(whole.where("false"), ledger).count() == 0
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Invented keys: random bytes between the lines of a PEM file, one with a match of another rule.
+    body = base64.encodebytes(random.Random(6).randbytes(20_000)).decode().replace("\n", "")
+    lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+    lines[3] = "0a" * 16 + lines[3][32:]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF00FF\n\n"
+    keys = [
+        "\n".join([begin, *lines, end]), "\r\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]),
+        begin + "\n" + headers + "\n".join([*lines, end]), "\n".join([begin, *lines]), "\\n".join([begin, *lines]),
+        begin + "\n" + headers + "\n".join(lines), " ".join([begin, *lines]), "\n  ".join([begin, *lines[:9]]),
+    ]
+    texts = [f"a note\n{key}\n\n(the end)" for key in keys] + [f"{keys[4]}\n(then)\n{keys[0]}", f"the line {begin} opens a key"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rows = table.select("id", secrets.redact(F.col("text")).alias("text"), secrets.find_secrets(F.col("text")).alias("found"))
+    got = {r.id: (r.text, [(s.start, s.end) for s in r.found if s.kind == "private_key"]) for r in rows.collect()}
+    for i, key in enumerate(keys):
+        assert got[i] == ("a note\n[REDACTED]\n\n(the end)", [(7, 7 + len(key))])
+    assert got[len(keys)][0] == "[REDACTED]\n(then)\n[REDACTED]"
+    assert got[len(keys) + 1][0] == "the line [REDACTED] opens a key"
+
+
+def test_keys_that_begin_alike_are_masked_whole(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    # Invented keys with the same first 80 characters.
+    keys = ["-----BEGIN PRIVATE KEY-----\n" + "MIIE" * 20 + c * 64 + "\n-----END PRIVATE KEY-----" for c in "abc"]
+    docs = spark.createDataFrame([(i, key, len(key)) for i, key in enumerate(keys)], "doc_id long, text string, n_chars int")
+    assert {r.text for r in pipeline.repeated_passages(spark, docs, "").collect()} == {"[REDACTED]"}
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up turns: 2 continues 1, 3 repeats 2, 4 differs at once, 5 has a NULL text.
     talks = {1: ["hi", "yes"], 2: ["hi", "yes", "go"], 3: ["hi", "yes", "go"], 4: ["yes", "hi"], 5: ["hi", None], None: ["x"]}
