@@ -167,6 +167,23 @@ def test_near_duplicates(spark, docs, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_single_partners_in_a_large_group(spark):
+    # Made-up pages of one template, each with four words of its own; pairs share those four.
+    rng = random.Random(8)
+    template = [f"w{i}" for i in range(200)]
+
+    def edited(page, places, name):
+        return [f"{name}.{i}" if i in places else word for i, word in enumerate(page)]
+
+    pages = [edited(template, rng.sample(range(2, 198, 3), 4), n) for n in range(1500)]
+    partners = [edited(page, rng.sample(range(2, 198, 3), 3), f"again{n}") for n, page in enumerate(pages[:200])]
+    sets = [shingle_set(" ".join(page), 3) for page in pages[:200] + partners]
+    assert all(len(a & b) >= 0.9 * len(a | b) for a, b in zip(sets[:200], sets[200:]))
+    docs = spark.createDataFrame([(i, " ".join(page)) for i, page in enumerate(pages + partners)], "doc_id long, text string")
+    found = neardup.near_duplicates(docs, words=3, percent=90, block=16).where("NOT kept")
+    assert collected(found, "doc_id", "component_id") == sorted([(1500 + n, n) for n in range(200)], key=repr)
+
+
 def test_intersections_of_many_sets():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 9000, n).astype("u8")) for n in (1, 50, 9000, 20000, 300)]
