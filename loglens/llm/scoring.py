@@ -32,6 +32,10 @@ BLOCK_WORDS = 1 << 21
 # Each level's counts are this much larger than those of the level below.
 LEVEL_FACTOR = 1.5
 BITS_PER_MEMBER, PROBES = 20, 10
+# Bits that tell the n-grams of one segment apart.
+SEGMENT_BITS = 40
+# So many blocks' questions go to one task.
+BLOCKS_ANSWERED = 8
 # How many occurrences the shorter context's probability is worth. The best value is found by
 # scoring the texts learned from, each word as if it had not been counted.
 WEIGHTS = (1.0, 10.0, 100.0, 1e3, 1e4, 1e5, 1e6)
@@ -73,17 +77,19 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, "u8"), dtype="u8")
 
 
-def ngrams(words: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def ngrams(words: np.ndarray, order: int, segments: int) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
     """For each length from 2 to ``order``, the positions in a series of ended texts where such an
-    n-gram ends, and its hash. The end of the text before stands for a text's start."""
+    n-gram ends, and its hash. The end of the text before stands for a text's start. Hashes keep
+    the bits that matter beside a filter's own errors, which makes their differences short."""
+    left_out = np.uint64(max(0, 64 - SEGMENT_BITS - (segments - 1).bit_length()))
     at = np.arange(len(words))
     before = np.concatenate([[END], words[:-1]])
     place = at - np.maximum.accumulate(np.where(before == END, at, 0))
     keys = words
     for length in range(2, order + 1):
         keys = _mix(np.concatenate([[END], keys[:-1]]), words)
-        whole = np.flatnonzero(place >= length - 2)
-        yield length, whole, keys[whole]
+        whole = slice(None) if length == 2 else np.flatnonzero(place >= length - 2)
+        yield length, whole, keys[whole] >> left_out << left_out
 
 
 def _in_segments(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
@@ -176,7 +182,7 @@ def _count_ngrams(segments: int, order: int, block_words: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _series(batches, block_words):
-            for length, keys in [(1, words), *[(length, keys) for length, _, keys in ngrams(words, order)]]:
+            for length, keys in [(1, words), *[(length, keys) for length, _, keys in ngrams(words, order, segments)]]:
                 keys, counts = counted(keys)
                 for segment, part in _in_segments(keys, segments):
                     row = {"segment": segment, "length": length, "keys": _pack_sorted(keys[part]), "counts": pack(counts[part])}
@@ -250,7 +256,8 @@ def _ask(segments: int, order: int):
             for row in batch.to_pylist():
                 distinct = _unpack_sorted(row["words"])
                 words = distinct[unpack(row["places"], "u4")]
-                for length, keys in [(1, distinct), *[(length, counted(keys)[0]) for length, _, keys in ngrams(words, order)]]:
+                longer = [(length, counted(keys)[0]) for length, _, keys in ngrams(words, order, segments)]
+                for length, keys in [(1, distinct), *longer]:
                     for segment, part in _in_segments(keys, segments):
                         asked = {"block": row["block"], "segment": segment, "length": length, "keys": _pack_sorted(keys[part])}
                         yield pa.RecordBatch.from_pylist([asked], QUESTIONS)
@@ -288,9 +295,10 @@ def _mixed(base: np.ndarray, found: list[tuple], weight: float, less: int) -> np
     return chance
 
 
-def _score(tokens: int, distinct: int, order: int):
+def _score(model_words: tuple[int, int], order: int, segments: int):
     """Scores of a block's texts from the answers to its questions."""
     estimate = level_counts()
+    tokens, distinct = model_words
     unseen = 0.5 * (distinct + 1)
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -304,7 +312,7 @@ def _score(tokens: int, distinct: int, order: int):
         # The end of the text before is the first word's context.
         of_end = count[-1]
         shorter, found = count.astype("f8"), []
-        for length, at, keys in ngrams(words, order):
+        for length, at, keys in ngrams(words, order, segments):
             counts = estimate[np.concatenate(answered[length])][placed(keys)[1]]
             contexts = np.concatenate([[of_end], shorter[:-1]])[at]
             counts = np.minimum(counts, np.minimum(contexts, shorter[at]))
@@ -340,8 +348,8 @@ def score_texts(
     kind = rows.schema["doc_id"].dataType.simpleString()
     encoded = rows.mapInArrow(_encode(block_words), f"ids array<{kind}>, words binary, places binary")
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    # A segment answers about as many blocks in one task as it took to learn it.
-    spread = -(-blocks.count() // model.segments) or 1
+    # Scoring far more text than was learned from gives each segment several tasks.
+    spread = -(-blocks.count() // (BLOCKS_ANSWERED * model.segments)) or 1
     part = F.pmod(F.xxhash64("block"), F.lit(spread)).cast("int").alias("part")
     asked = blocks.select("block", "words", "places").mapInArrow(
         _ask(model.segments, model.order), "block long, segment int, length int, keys binary"
@@ -357,7 +365,7 @@ def score_texts(
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
-            _score(model.tokens, model.distinct, model.order),
+            _score((model.tokens, model.distinct), model.order, model.segments),
             f"doc_id {kind}, n_tokens long, n_known long, base_score double, scores array<double>, scores_without array<double>",
         )
     )
