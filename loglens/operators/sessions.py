@@ -27,9 +27,9 @@ from loglens.operators.reports import EVENT_TIME_SQL
 from loglens.session import materialize
 
 
-def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int = tp.SECONDS_PER_HOUR) -> DataFrame:
-    """One row per visit of a host. Columns: host, session_start, session_end,
-    requests, total_bytes."""
+def visit_fragments(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int = tp.SECONDS_PER_HOUR) -> DataFrame:
+    """The parts of each host's visits that lie in one time bucket. ``visit`` numbers the host's
+    visits. Columns: host, bucket, start, end, requests, total_bytes, visit."""
     fragments = (
         log.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
         .withColumn("bucket", tp.floor_to(F.col("ts"), bucket_seconds))
@@ -45,10 +45,15 @@ def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int =
     starts_visit = (F.lag("end").over(by_start).isNull()) | (
         F.col("start") > F.lag("end").over(by_start) + F.expr(f"INTERVAL {gap}")
     )
-    numbered = fragments.withColumn(
+    return fragments.withColumn(
         "visit", F.sum(starts_visit.cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return numbered.groupBy("host", "visit").agg(
+    ).drop("session")
+
+
+def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int = tp.SECONDS_PER_HOUR) -> DataFrame:
+    """One row per visit of a host. Columns: host, session_start, session_end,
+    requests, total_bytes."""
+    return visit_fragments(log, gap, bucket_seconds).groupBy("host", "visit").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
         F.sum("requests").alias("requests"),
@@ -56,6 +61,42 @@ def host_sessions(log: DataFrame, gap: str = "30 minutes", bucket_seconds: int =
     ).select("host", "session_start", "session_end", "requests", "total_bytes")
 
 
+def concurrent_visits(log: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """The most visits open at one moment of each day, and the first moment with so many. A visit
+    is open from its first to its last request, both included, and on every day in between.
+
+    Visits become openings and closings, which are counted per moment. The running number of open
+    visits is summed within each hour, on top of what the hours before left open, so no task holds
+    more than the moments of an hour or the hours of the log. Columns: day_start, peak_visits,
+    reached_at."""
+    moment = lambda at, opened, closed: F.struct(at.alias("moment"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    midnights = F.expr("slice(sequence(date_trunc('day', session_start), session_end, INTERVAL 1 DAY), 2, 1000000)")
+    # A visit that goes on past midnight makes it a moment of the new day.
+    changes = F.concat(
+        F.array(moment(F.col("session_start"), 1, 0), moment(F.col("session_end"), 0, 1)),
+        F.transform(midnights, lambda midnight: moment(midnight, 0, 0)),
+    )
+    moments = materialize(
+        host_sessions(log, gap).select(F.inline(changes))
+        .groupBy("moment").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .withColumn("hour", tp.hour_start(F.col("moment"))),
+        "visit-moments",
+    )
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    change = F.sum(F.col("opened") - F.col("closed"))
+    hours = moments.groupBy("hour").agg(change.alias("change"))
+    left_open = hours.select("hour", F.coalesce(F.sum("change").over(before(Window.orderBy("hour"))), F.lit(0)).alias("left_open"))
+    earlier = F.coalesce(change.over(before(Window.partitionBy("hour").orderBy("moment"))), F.lit(0))
+    # Visits that end at a moment are still open then.
+    at_once = moments.withColumn("earlier", earlier).join(left_open, "hour").select(
+        "moment", (F.col("left_open") + F.col("earlier") + F.col("opened")).alias("visits")
+    )
+    peak = F.min(F.struct((-F.col("visits")).alias("minus"), "moment")).alias("peak")
+    return at_once.groupBy(tp.day_start(F.col("moment")).alias("day_start")).agg(peak).select(
+        "day_start", (-F.col("peak.minus")).alias("peak_visits"), F.col("peak.moment").alias("reached_at")
+    )
+
+
 def page_views(log: DataFrame) -> DataFrame:
     """Rows that open a page: the path, without its query string, names no file or an ``.html``
     one. Columns: host, ts, file_name, line_no, path."""
@@ -106,3 +147,18 @@ FROM (
         WHERE host IS NOT NULL AND ts IS NOT NULL)
 ) GROUP BY host, visit
 """
+
+# The number of open visits can only rise where one begins or a day does.
+CONCURRENT_VISITS_SQL = f"""
+WITH visits AS ({HOST_VISITS_SQL}),
+moments AS (
+  SELECT session_start AS moment FROM visits UNION
+  SELECT unnest(range(date_trunc('day', session_start)::TIMESTAMP + INTERVAL 1 day, session_end + INTERVAL 1 second, INTERVAL 1 day))
+  FROM visits
+),
+counted AS (
+  SELECT moment, count(*) AS n FROM moments JOIN visits ON moment BETWEEN session_start AND session_end GROUP BY moment
+)
+SELECT date_trunc('day', moment)::TIMESTAMP AS day_start, max(n) AS peak_visits, arg_min(moment, (-n, moment)) AS reached_at
+FROM counted GROUP BY 1
+"""

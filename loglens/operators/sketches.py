@@ -23,6 +23,36 @@ def approx_distinct_hosts_per_day(log: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+# Sketches of 2^14 registers: at most 16 KB a day, and a standard error of 0.8 percent.
+DAILY_SKETCH_SIZE = 14
+
+
+def daily_host_sketches(log: DataFrame) -> DataFrame:
+    """A mergeable summary of each day's hosts, of bounded size. Columns: day, hosts_sketch."""
+    return (
+        log.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
+        .groupBy(tp.day_start(F.col("ts")).cast("date").alias("day"))
+        .agg(F.hll_sketch_agg("host", F.lit(DAILY_SKETCH_SIZE)).alias("hosts_sketch"))
+    )
+
+
+def distinct_hosts_of_spans(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Estimated distinct hosts of each span (first_day, last_day), both days included, from the
+    days' summaries alone; a host seen on several days counts once. A span without any summarised
+    day gives no row. Columns: first_day, last_day, hosts."""
+    days = spans.distinct().select("*", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return days.join(sketches, "day").groupBy("first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("hosts_sketch")).alias("hosts")
+    )
+
+
+def every_span(sketches: DataFrame) -> DataFrame:
+    """All spans that begin and end on a summarised day. Columns: first_day, last_day."""
+    days = F.sort_array(F.collect_set("day"))  # one short array of the log's days
+    first = sketches.agg(days.alias("days")).select("days", F.explode("days").alias("first_day"))
+    return first.select("first_day", F.explode(F.filter("days", lambda day: day >= F.col("first_day"))).alias("last_day"))
+
+
 def approx_distinct_urls_per_period(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct URLs and exact URL occurrences per period; a period with no
     URL gives 0 and 0. Columns: period, urls, hits."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import timeparse as tp
+from loglens.functions.request import method, status_class
 from loglens.operators.reports import EVENT_TIME_SQL
 
 BILLING_SECONDS = 300
@@ -98,6 +99,24 @@ def weekly_host_retention(log: DataFrame) -> DataFrame:
     )
 
 
+def traffic_cube(log: DataFrame) -> DataFrame:
+    """Requests, distinct hosts and bytes by period, status class and request method, with every
+    subtotal and the grand total. ``all_periods``, ``all_statuses`` and ``all_methods`` tell a
+    subtotal from a missing value. Columns: period, status_class, method, these three, requests,
+    hosts, total_bytes.
+
+    Rows are first summed per host, so the eight copies that a cube makes are of those sums."""
+    dimensions = {"period": "all_periods", "status_class": "all_statuses", "method": "all_methods"}
+    per_host = log.groupBy(
+        "period", status_class(F.col("status")).alias("status_class"), method(F.col("request")).alias("method"), "host"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("host_bytes"))
+    cube = per_host.cube(*dimensions).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()],
+        F.sum("n").alias("requests"), F.count_distinct("host").alias("hosts"), F.sum("host_bytes").alias("total_bytes"),
+    )
+    return cube.select(*dimensions, *dimensions.values(), "requests", "hosts", "total_bytes")
+
+
 def referring_pages(lines: DataFrame) -> DataFrame:
     """Requests and distinct hosts per referring page, from raw lines in combined format. Lines
     without a referrer and an agent, or with the referrer ``-``, give nothing. Columns:
@@ -188,3 +207,14 @@ WHERE len(parts) = 7 AND parts[5] = ' ' AND parts[7] = '' AND parts[4] NOT IN ('
   AND regexp_full_match(parts[3], ' [0-9]{1,3} ([0-9]+|-) ')
 GROUP BY 1
 """
+
+TRAFFIC_CUBE_SQL = """
+SELECT period, status_class, method, grouping(period) = 1 AS all_periods, grouping(status_class) = 1 AS all_statuses,
+       grouping(method) = 1 AS all_methods, count(*) AS requests, count(DISTINCT host) AS hosts,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM (
+  SELECT period, host, bytes, (status // 100) || 'xx' AS status_class, regexp_extract_all(request, '[^ ]+')[1] AS method
+  FROM access_records
+)
+GROUP BY CUBE (period, status_class, method)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, StringType
 
 from loglens.functions.parsing import parse_lines
-from loglens.operators import lateness, quality, reports, sessions, sketches, timeseries, traffic
+from loglens.operators import incidents, lateness, networks, pages, quality, reports, sessions, sketches, timeseries, traffic
 from loglens.plans.tables import load_log, merge_site_log, merged_site_log
 from loglens.session import join_path, new_work_path, use_utc
 from loglens.sources import tables
@@ -320,3 +320,40 @@ def site_log(spark: SparkSession, root: str) -> DataFrame:
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return sessions.page_transitions(merged_site_log(tables.site_lines(spark, root)))
+
+
+def concurrent_visits(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.concurrent_visits(_log(spark, root))
+
+
+def error_recovery_time(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.error_recovery_time(_log(spark, root))
+
+
+def pages_opened_together(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return pages.pages_opened_together(merged_site_log(tables.site_lines(spark, root)))
+
+
+def page_importance(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_importance(page_transitions(spark, root))
+
+
+def traffic_cube(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_cube(_log(spark, root))
+
+
+def distinct_hosts_of_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a summary of each day's hosts as a table, and answer every span of days from it."""
+    path = new_work_path(spark, "daily-hosts")
+    write_parquet_copy(sketches.daily_host_sketches(_log(spark, root)), path)
+    stored = read_parquet_copy(spark, path)
+    return sketches.distinct_hosts_of_spans(stored, sketches.every_span(stored))
+
+
+def busy_networks(spark: SparkSession, root: str) -> DataFrame:
+    return networks.busy_networks(_log(spark, root))
+
+
+def url_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return pages.url_patterns(_log(spark, root))

@@ -46,6 +46,11 @@ def folder_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1)
 
 
+def folder_name(folder: str) -> str:
+    """Last part of a folder's path."""
+    return folder.rstrip("/").rsplit("/", 1)[-1]
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

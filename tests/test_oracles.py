@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcompare import as_rows, diff_rows, duck, same_rows
-from loglens.operators import quality, reports, sessions, timeseries, traffic
+from loglens.operators import incidents, quality, reports, sessions, timeseries, traffic
 from loglens.plans import runs
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "traffic_spikes": (runs.traffic_spikes, traffic.TRAFFIC_SPIKES_SQL),
     "weekly_host_retention": (runs.weekly_host_retention, traffic.HOST_RETENTION_SQL),
     "referring_pages": (runs.referring_pages, traffic.REFERRING_PAGES_SQL),
+    "concurrent_visits": (runs.concurrent_visits, sessions.CONCURRENT_VISITS_SQL),
+    "error_recovery_time": (runs.error_recovery_time, incidents.ERROR_RECOVERY_SQL),
+    "traffic_cube": (runs.traffic_cube, traffic.TRAFFIC_CUBE_SQL),
 }
 
 # Reports whose row order is part of the result.
