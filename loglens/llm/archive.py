@@ -1,35 +1,47 @@
-"""Write web pages to WARC archives and read chosen records back by byte range.
+"""Write web pages to compressed WARC archives and read chosen records back by byte range.
 
-The index comes first: every record's length is known from its page, so its archive and
-offset are fixed before anything is written. Spark's text writer then writes the records in
-index order, with the record separator between them, which makes each file a plain WARC
-archive. Readers sort the index rows they want by offset and fetch neighbouring records with
-one read.
+Every record is a gzip member of its own, so it can be read without the rest of its archive. The
+index has each record's archive, offset, length, URL and digest. Readers sort the index rows they
+want by offset and fetch neighbouring records with one read.
 
-Pages with equal content are stored once: the one with the largest id is a ``response``
-record with the payload, and each other page is a ``revisit`` record that refers to it.
+Of pages with equal content, the one with the largest id is a ``response`` record with the
+payload, and each other page is a ``revisit`` record that refers to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs as files
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.session import join_path, materialize, new_work_path
 
 RESPONSE, REVISIT = "response", "revisit"
-SEPARATOR = "\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
 # Records at most this far apart are fetched with one read, up to the given size.
 READ_GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 _BASE32_DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+SEPARATOR = b"\r\n\r\n"
+
+INDEX = pa.schema([
+    ("page_id", pa.int64()), ("url", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
+    ("record_type", pa.string()), ("refers_to", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()),
+])
+INDEX_COLUMNS = (
+    "page_id long, url string, payload_digest string, payload_bytes long, record_type string, refers_to long, "
+    "archive string, offset long, length long"
+)
+
 
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 digest in upper-case base32, as WARC headers carry it. Five hexadecimal digits
@@ -39,144 +51,103 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _BASE32_DIGITS, _BASE32)
 
 
-def _header(date: str) -> Column:
-    """Everything of a record that stands before its payload."""
-
-    def line(name: str, value: Column | str) -> Column:
-        value = F.lit(value) if isinstance(value, str) else value.cast("string")
-        return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
-
+def warc_record(row: dict, payload: bytes, date: str) -> bytes:
+    """One record of a page; a revisit has no payload."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n".encode()
+    revisit = row["record_type"] == REVISIT
+    body = http if revisit else http + payload
     # A line break in a URL would end its header line.
-    one_line = lambda url: F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
-    revisit = F.col("record_type") == REVISIT
-    http = F.concat(
-        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
-        line("Content-Length", F.col("payload_bytes")),
-        F.lit("\r\n"),
-    )
-    body = F.octet_length(http) + F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))
-    return F.concat(
-        F.lit("WARC/1.0\r\n"),
-        line("WARC-Type", F.col("record_type")),
-        line("WARC-Record-ID", record_id(F.col("page_id"))),
-        line("WARC-Date", date),
-        line("WARC-Target-URI", one_line(F.col("url"))),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
-        F.when(revisit, line("WARC-Refers-To", record_id(F.col("refers_to")))).otherwise(F.lit("")),
-        F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\n"))
-        .otherwise(F.lit("")),
-        F.lit("Content-Type: application/http; msgtype=response\r\n"),
-        line("Content-Length", body),
-        F.lit("\r\n"),
-        http,
-    )
+    url = row["url"] and row["url"].replace("\r", "%0D").replace("\n", "%0A")
+    named = lambda page: None if page is None else f"<urn:page:{page}>"
+    fields = {
+        "WARC-Type": row["record_type"], "WARC-Record-ID": named(row["page_id"]), "WARC-Date": date, "WARC-Target-URI": url,
+        "WARC-Payload-Digest": f"sha1:{row['payload_digest']}", "WARC-Refers-To": named(row["refers_to"]),
+        "WARC-Profile": IDENTICAL if revisit else None,
+        "Content-Type": "application/http; msgtype=response", "Content-Length": len(body),
+    }
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return b"WARC/1.0\r\n" + lines.encode() + b"\r\n" + body + SEPARATOR
 
 
-def _archive_of(digest: Column, archives: int) -> Column:
-    """A payload's archive follows from its digest alone."""
-    return F.pmod(F.xxhash64(digest), F.lit(archives))
+def open_folder(folder: str) -> tuple[files.FileSystem, str]:
+    """Arrow's file system for a folder, and the folder's path in it."""
+    if "://" not in folder and not folder.startswith("file:"):
+        folder = f"file://{folder}"
+    for hadoop_name in ("s3a://", "s3n://"):
+        folder = folder.replace(hadoop_name, "s3://", 1) if folder.startswith(hadoop_name) else folder
+    return files.FileSystem.from_uri(folder)
 
 
-def build_index(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES) -> tuple[DataFrame, int]:
-    """One row per row of ``pages`` (page_id, url, html) with the place of its record:
-    archive, offset, length; and page_id, url, payload_digest, payload_bytes, record_type,
-    refers_to and header; and the number of archives. Exactly repeated rows share a record."""
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    facts = materialize(
-        pages.select(
-            "page_id", "url", base32_sha1(payload).alias("payload_digest"),
-            F.octet_length(payload).cast("long").alias("payload_bytes"),
-        ),
-        "page-facts",
-    )
-    # The record of a page id and url; of equal payloads, the largest one is stored.
-    first = facts.groupBy("payload_digest").agg(F.max(F.struct("page_id", "url")).alias("stored"))
-    typed = facts.join(first, "payload_digest")
-    stored = F.col("page_id").eqNullSafe(F.col("stored.page_id"))
-    typed = typed.select(
-        "page_id",
-        F.when(stored, F.col("stored.url")).otherwise(F.col("url")).alias("url"),
-        "payload_digest",
-        "payload_bytes",
-        F.when(stored, F.lit(RESPONSE)).otherwise(F.lit(REVISIT)).alias("record_type"),
-        F.when(~stored, F.col("stored.page_id")).alias("refers_to"),
-    )
-    records = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("rows"))
-    records = records.withColumn("header", _header(date)).withColumn(
-        "length",
-        F.octet_length("header") + F.when(F.col("record_type") == RESPONSE, F.col("payload_bytes")).otherwise(F.lit(0)),
-    )
-    total = facts.agg(F.sum("payload_bytes")).first()[0] or 0
-    archives = -(-total // archive_bytes) or 1
-    revisits = F.pmod(F.xxhash64("page_id", "url"), F.lit(archives))
-    archive = F.when(F.col("record_type") == RESPONSE, _archive_of(F.col("payload_digest"), archives)).otherwise(revisits)
-    earlier = (
-        Window.partitionBy("record_type", "archive")
-        .orderBy("payload_digest", "page_id", "url")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = records.withColumn("archive", archive).withColumn(
-        "offset", F.coalesce(F.sum(F.col("length") + len(SEPARATOR)).over(earlier), F.lit(0))
-    )
-    # Each repeated row gets its index row.
-    return placed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("row", "rows"), archives
+def _write(folder: str, date: str):
+    """Write the archives of a partition sorted by archive and page, in which the id of the stored
+    page comes before the rows of each page and digest. Gives the index rows."""
 
-
-def _distinct_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One of the equal payloads in a batch, so a common page is not sent on many times."""
-    for batch in batches:
-        yield batch.drop_duplicates("payload_digest")
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+        archive = name = out = stored = None
+        for batch in batches:
+            rows = []
+            for number, page_id, digest, stored_id, url, payload in zip(*batch.columns):
+                if not payload.is_valid:
+                    stored = stored_id.as_py()
+                    continue
+                if number != archive:
+                    if out:
+                        out.close()
+                    # A task that is run again writes files of new names, and only the index rows of the
+                    # attempt that Spark keeps are in the index.
+                    archive, name = number, f"{number.as_py():06d}-{uuid.uuid4().hex}.warc.gz"
+                    out = system.open_output_stream(f"{root}/{name}", compression=None)
+                payload, page = payload.as_py(), page_id.as_py()
+                response = page == stored
+                row = {
+                    "page_id": page, "url": url.as_py(), "payload_digest": digest.as_py(), "payload_bytes": len(payload),
+                    "record_type": RESPONSE if response else REVISIT, "refers_to": None if response else stored,
+                }
+                member = gzip.compress(warc_record(row, payload, date), mtime=0)
+                rows.append({**row, "archive": name, "offset": out.tell(), "length": len(member)})
+                out.write(member)
+            yield pa.RecordBatch.from_pylist(rows, INDEX)
+        if out:
+            out.close()
+
+    return write
 
 
 def write_archives(
     pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES, date: str | None = None
 ) -> DataFrame:
-    """Archive ``pages`` (page_id, url, html) under ``folder`` and return the index, which is
-    kept there too. ``date`` is the capture time in ISO 8601, now if not given.
+    """Archive ``pages`` (page_id, url, html) under ``folder``, one record for each row, and return
+    the index, which is kept there too. ``date`` is the capture time in ISO 8601, now if not given.
 
     A NULL html is an empty payload, and empty payloads are equal like any others. A NULL url
-    leaves out the header line. Repeated rows share one record, a NULL id counts as the
-    smallest, an empty table gives an empty index, and other columns are not read."""
+    leaves out the header line. All rows with the id of the stored page are responses. A NULL id
+    counts as the smallest, an empty table gives an empty index, and other columns are not read.
+
+    Pages are dealt to archives by id, so copies of one page are spread over all archives, and
+    every payload is moved once."""
     spark = pages.sparkSession
     date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select("page_id", "url", "html")
-    index, archives = build_index(pages, date, archive_bytes)
-    index.write.parquet(join_path(folder, "index"))
-    index = spark.read.parquet(join_path(folder, "index"))
-    columns = ["archive", "payload_digest", "page_id", "url", "header"]
-    headers = index.select(*columns, "record_type").distinct()
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    carried = pages.select(base32_sha1(payload).alias("payload_digest"), payload.alias("payload"))
-    carried = carried.mapInPandas(_distinct_in_batch, "payload_digest string, payload string")
-    carried = carried.withColumn("archive", _archive_of(F.col("payload_digest"), archives))
-    # Each header meets its payload in the task that writes their archive, so a payload is
-    # moved once. Revisits have a header only.
-    responses = F.col("record_type") == RESPONSE
-    places = headers.where(responses).select("payload_digest", F.lit(None).cast("string").alias("payload"), "archive", "header")
-    stored = (
-        carried.withColumn("header", F.lit(None).cast("string"))
-        .unionByName(places)
-        .repartition(archives, "archive")
-        .groupBy("archive", "payload_digest")
-        .agg(F.concat(F.max("header"), F.max("payload")).alias("record"))
+    payload = F.coalesce("html", F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long"), base32_sha1(payload).alias("payload_digest"), "url", payload.cast("binary").alias("payload"))
+    facts = materialize(rows.select("page_id", "payload_digest", F.octet_length("payload").cast("long").alias("size")), "page-facts")
+    archives = (facts.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
+    largest = facts.groupBy("payload_digest").agg(F.max("page_id").alias("stored"))
+    verdicts = facts.select("page_id", "payload_digest").distinct().join(largest, "payload_digest").select(
+        "page_id", "payload_digest", "stored", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")
     )
-    _write(stored, join_path(folder, "responses"), ["payload_digest"])
-    revisits = headers.where(~responses).select("archive", "payload_digest", "page_id", "url", F.col("header").alias("record"))
-    revisits = revisits.repartition(archives, "archive")
-    _write(revisits, join_path(folder, "revisits"), ["payload_digest", "page_id", "url"])
-    return index
-
-
-def _write(records: DataFrame, folder: str, order: list[str]) -> None:
-    """One file per archive, whose records are all in one task, in index order."""
-    (
-        records.sortWithinPartitions("archive", *order)
-        .select("archive", "record")
-        .write.partitionBy("archive")
-        .option("lineSep", SEPARATOR)
-        .text(folder)
+    system, root = open_folder(folder)
+    system.create_dir(f"{root}/archives", recursive=True)
+    order = ["archive", "page_id", "payload_digest"]
+    index = (
+        verdicts.unionByName(rows.withColumn("stored", F.lit(None).cast("long")))
+        .select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), "page_id", "payload_digest", "stored", "url", "payload")
+        .repartition(archives, "archive")
+        .sortWithinPartitions(*order, F.col("payload").isNotNull())
+        .mapInArrow(_write(join_path(folder, "archives"), date), INDEX_COLUMNS)
     )
+    index.write.parquet(join_path(folder, "index"))
+    return spark.read.parquet(join_path(folder, "index"))
 
 
 def _ranges(offsets: list[int], lengths: list[int]) -> Iterator[tuple[int, int]]:
@@ -207,7 +178,7 @@ def parse_record(record: bytes) -> dict:
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
         # The HTTP header comes last, so its length of the payload is the one that stays.
         "payload_bytes": int(fields["Content-Length"]),
-        "payload": None if revisit else payload,
+        "payload": None if revisit else payload.removesuffix(SEPARATOR),
     }
 
 
@@ -218,31 +189,32 @@ RECORD_SCHEMA = (
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Fetch the records of the given index rows (archive, offset, length, record_type) from
-    the archives under ``folder``: page_id, url, record_type, refers_to, payload_digest,
-    payload_bytes, payload (NULL for revisits)."""
+    """Fetch the records of the given index rows (archive, offset, length) from the archives under
+    ``folder``: page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload (NULL
+    for revisits)."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = files.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        system, root = open_folder(join_path(folder, "archives"))
         for batch in batches:
-            for (kind, archive), rows in batch.groupby(["record_type", "archive"], sort=False):
-                held = files.FileSelector(f"{root}/{kind}s/archive={archive}")
-                (path,) = [f.path for f in system.get_file_info(held) if f.base_name.startswith("part-")]
+            for archive, rows in batch.groupby("archive", sort=False):
                 offsets, lengths = rows["offset"].tolist(), rows["length"].tolist()
-                with system.open_input_file(path) as source:
+                with system.open_input_file(f"{root}/{archive}") as source:
                     for first, last in _ranges(offsets, lengths):
                         start = offsets[first]
                         block = source.read_at(offsets[last - 1] + lengths[last - 1] - start, start)
                         records = [
-                            parse_record(block[offsets[i] - start : offsets[i] - start + lengths[i]])
+                            parse_record(gzip.decompress(block[offsets[i] - start : offsets[i] - start + lengths[i]]))
                             for i in range(first, last)
                         ]
                         yield pd.DataFrame(records).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    wanted = index.select("record_type", "archive", "offset", "length")
+    wanted = index.select("archive", "offset", "length")
+    # The index is small beside its archives, so Spark would read many archives in one task if it
+    # chose the number of tasks.
+    archives = wanted.agg(F.count_distinct("archive")).first()[0] or 1
     return (
-        wanted.repartition("record_type", "archive")
-        .sortWithinPartitions("record_type", "archive", "offset")
+        wanted.repartition(archives, "archive")
+        .sortWithinPartitions("archive", "offset")
         .mapInPandas(fetch, RECORD_SCHEMA)
     )
 
