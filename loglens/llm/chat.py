@@ -9,6 +9,8 @@ Everything runs as built-in Spark functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +51,25 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return ends.join(passed, "prefix", "left_anti").select("conv_id", "n_turns")
 
 
+def without_markers(value: Column, template: str) -> Column:
+    """``value`` with a blank in every marker of the template, such as ``< |im_end|>``, so that no
+    text can open or close a turn."""
+    for marker in dict.fromkeys(re.findall(r"<\|[^|]*\|>", template)):
+        value = F.replace(value, F.lit(marker), F.lit(f"< {marker[1:]}"))
+    return value
+
+
 def render(turns: Column, template: str = TURN_TEMPLATE) -> Column:
-    """One training text from an array of (role, text) turns."""
+    """One training text from an array of (role, text) turns. A role is kept on one line."""
     before, middle, after = (
         template[: template.index("{role}")],
         template[template.index("{role}") + 6 : template.index("{text}")],
         template[template.index("{text}") + 6 :],
     )
-    value = lambda c: F.coalesce(c, F.lit(""))
+    value = lambda c: without_markers(F.coalesce(c, F.lit("")), template)
+    role = lambda t: F.translate(value(t["role"]), "\r\n", "  ")
     return F.array_join(
-        F.transform(
-            turns,
-            lambda t: F.concat(F.lit(before), value(t["role"]), F.lit(middle), value(t["text"]), F.lit(after)),
-        ),
-        "",
+        F.transform(turns, lambda t: F.concat(F.lit(before), role(t), F.lit(middle), value(t["text"]), F.lit(after))), ""
     )
 
 

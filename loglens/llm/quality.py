@@ -43,7 +43,7 @@ BASE_RULES = (Rule("n_words", low=20), Rule("repeat_ratio", high=0.3))
 PROSE_RULES = (
     Rule("mean_word_length", low=2, high=20),
     Rule("symbol_ratio", high=0.2),
-    Rule("stop_words", low=1),
+    Rule("stop_word_ratio", low=0.05),
     Rule("duplicate_line_ratio", high=0.5),
 )
 
@@ -80,9 +80,9 @@ def _repeat_words(words: Column) -> Column:
 
 def measures(text: Column) -> Column:
     """Measures of a text as a struct: the counts n_words, word_chars, n_symbols,
-    n_lines, n_dup_lines and n_repeat_words, and what the rules compare: repeat_ratio,
-    mean_word_length, symbol_ratio, stop_words and duplicate_line_ratio. A NULL, empty
-    or blank text has zero in each."""
+    n_lines, n_dup_lines, n_repeat_words and stop_words (in any letter case), and what the rules
+    compare: repeat_ratio, mean_word_length, symbol_ratio, stop_word_ratio and
+    duplicate_line_ratio. A NULL, empty or blank text has zero in each."""
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
@@ -97,7 +97,7 @@ def measures(text: Column) -> Column:
             let(lines, lambda ls: F.struct(F.size(ls).alias("all"), F.size(F.array_distinct(ls)).alias("distinct")))
             .alias("lines"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))).alias("stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("stop_words"),
         )
 
     def ratios(c: Column) -> Column:
@@ -113,6 +113,7 @@ def measures(text: Column) -> Column:
             ratio(c["word_chars"], c["n_words"]).alias("mean_word_length"),
             ratio(c["n_symbols"], c["n_words"]).alias("symbol_ratio"),
             c["stop_words"].alias("stop_words"),
+            ratio(c["stop_words"], c["n_words"]).alias("stop_word_ratio"),
             ratio(dup, c["lines"]["all"]).alias("duplicate_line_ratio"),
         )
 
@@ -154,5 +155,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every row of the ``documents`` table in ``folder``."""
     return score_documents(spark.read.parquet(join_path(folder, "documents.parquet"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "symbol_ratio", "stop_words", "mean_word_length", "duplicate_line_ratio",
+        "symbol_ratio", "stop_word_ratio", "mean_word_length", "duplicate_line_ratio",
     )

@@ -58,11 +58,12 @@ def test_quality_measures(docs, empty):
         covered = {k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(i, i + 8)}
         lines = [line for line in (text or "").split("\n") if SPACE.search(line)]
         failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
-        return len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered), failed
+        symbols = sum(c in "#*$%&|<>" for c in text or "")
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed
 
     want = sorted([(i, *measure(t)) for i, t in [*enumerate(TEXTS), (5, BASE), (None, BASE)]], key=repr)
     scored = quality.score_documents(docs)
-    assert collected(scored, "doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words", "base_failed") == want
+    assert collected(scored, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == want
     good = quality.keep_good(docs)
     assert good.columns == docs.columns and good.count() == scored.where("kept").count() > 0
     assert quality.score_documents(empty).count() == 0
