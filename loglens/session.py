@@ -79,6 +79,16 @@ def discard(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def discard_sources(df: DataFrame) -> None:
+    """Delete the intermediate tables of this application that ``df`` reads, once its result is
+    kept elsewhere. Other tables that it reads stay."""
+    spark = df.sparkSession
+    folder = work_folder(spark)
+    inside = f"/{folder.rsplit('/', 1)[-1]}/"
+    for name in {file.split(inside, 1)[1].split("/", 1)[0] for file in df.inputFiles() if inside in file}:
+        discard(spark, f"{folder}/{name}")
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with ``/`` so that URIs such as ``s3a://`` stay intact."""
     out = root.rstrip("/")
