@@ -24,6 +24,7 @@ BATCH = {
     "top-urls": jobs.top_urls_job,
     "heaviest-days": jobs.heaviest_days_job,
     "host-ranking": jobs.host_ranking_sql_job,
+    "cache-sizing": jobs.cache_sizing_job,
 }
 
 STREAMS = {

@@ -1,4 +1,4 @@
-"""Reports on errors: how long a page stays broken."""
+"""Reports on trouble: how long a page stays broken, and when a server fell silent."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import timeparse as tp
 from loglens.functions.request import page
 from loglens.operators.reports import EVENT_TIME_SQL
+from loglens.session import materialize
 
 
 def error_recovery_time(log: DataFrame) -> DataFrame:
@@ -45,6 +46,45 @@ def error_recovery_time(log: DataFrame) -> DataFrame:
     )
 
 
+def server_outages(log: DataFrame, least: float = 8) -> DataFrame:
+    """Times when one of a site's servers had no request although the others were busy. Needs
+    ``server`` and ``ts``. A stretch between two successive requests of a server counts if it
+    would have had ``least`` requests in it by its usual share of the traffic.
+
+    Requests are counted per server and second first. Stretches are then found within each hour,
+    and only the first and last second of each hour meet those of other hours. A log of one
+    server has no outages. Columns: server, silent_from, silent_until, other_requests,
+    expected_requests."""
+    seconds = materialize(
+        log.where("server IS NOT NULL AND ts IS NOT NULL").groupBy("server", "ts").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("hour", tp.hour_start(F.col("ts"))),
+        "server-seconds",
+    )
+    n = F.sum("n")
+    up_to_now = n.over(Window.partitionBy("hour").orderBy("ts"))  # servers of one second included
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy("hour").agg(n.alias("n")).select("hour", F.coalesce(n.over(earlier_hours), F.lit(0)).alias("earlier"))
+    counted = seconds.withColumn("through", up_to_now).withColumn(
+        "before", F.col("through") - n.over(Window.partitionBy("hour", "ts"))
+    ).join(hours, "hour")
+    second = F.struct(
+        "ts", (F.col("earlier") + F.col("before")).alias("before"), (F.col("earlier") + F.col("through")).alias("through")
+    )
+    within = counted.select("server", second.alias("to"), F.lag(second).over(Window.partitionBy("server", "hour").orderBy("ts")).alias("from"))
+    edges = counted.groupBy("server", "hour").agg(F.min(second).alias("first"), F.max(second).alias("last"))
+    across = edges.select("server", F.col("first").alias("to"), F.lag("last").over(Window.partitionBy("server").orderBy("hour")).alias("from"))
+    # The server itself has no request in between, so all that is counted there went to others.
+    stretches = within.unionByName(across).where(F.col("from").isNotNull()).select(
+        "server", F.col("from.ts").alias("silent_from"), F.col("to.ts").alias("silent_until"),
+        (F.col("to.before") - F.col("from.through")).alias("other_requests"),
+    ).where("other_requests > 0")
+    shares = seconds.groupBy("server").agg(n.alias("own")).withColumn("others", F.sum("own").over(Window.partitionBy()) - F.col("own"))
+    expected = F.col("other_requests") * F.col("own") / F.col("others")
+    return stretches.join(shares, "server").withColumn("expected_requests", expected).where(
+        F.col("expected_requests") >= least
+    ).select("server", "silent_from", "silent_until", "other_requests", "expected_requests")
+
+
 # Reference SQL (DuckDB) over ``access_records``.
 
 ERROR_RECOVERY_SQL = f"""

@@ -1,5 +1,5 @@
-"""Reports for running a site: bandwidth to be billed, traffic spikes, returning hosts and
-referring pages."""
+"""Reports for running a site: bandwidth to be billed, traffic spikes and forecasts, returning
+hosts and referring pages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loglens.functions import timeparse as tp
 from loglens.functions.request import method, status_class
 from loglens.operators.reports import EVENT_TIME_SQL
+from loglens.session import materialize
 
 BILLING_SECONDS = 300
 # One interval in so many is dropped before billing: the busiest five percent.
@@ -130,6 +131,38 @@ def referring_pages(lines: DataFrame) -> DataFrame:
     return per_host.groupBy("referrer").agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("hosts"))
 
 
+def traffic_forecast(log: DataFrame, weeks: int = 6) -> DataFrame:
+    """Expected requests of each hour of the week after the log's last midnight, and of the week
+    before it, forecast from older rows only, next to what came (``actual``, NULL from that
+    midnight on).
+
+    The forecast is the median of the same hour of the week and its two neighbours over the
+    ``weeks`` before, so one spike or outage does not change it. Hours before the log begins don't
+    count; a log that is too short for any gives 0. Columns: window_start, actual, forecast."""
+    hours = materialize(_timed(log).groupBy(tp.hour_start(F.col("ts")).alias("hour")).agg(F.count(F.lit(1)).alias("n")), "hourly-requests")
+    span = hours.agg(F.min("hour").alias("begin"), tp.day_start(F.max("hour")).alias("midnight")).where("midnight IS NOT NULL")
+    windows = span.select("*", F.explode(F.expr(
+        "sequence(midnight - INTERVAL 7 DAYS, midnight + INTERVAL 167 HOURS, INTERVAL 1 HOUR)"
+    )).alias("window_start"))
+    alike = windows.select(
+        "window_start", F.explode(F.expr(
+            f"transform(sequence(1, {weeks}), week -> window_start - make_interval(0, 0, week))"
+        )).alias("same"), "begin",
+        F.expr("if(window_start < midnight, midnight - INTERVAL 7 DAYS, midnight)").alias("known_until"),
+    ).select("window_start", "begin", "known_until", F.explode(F.expr(
+        "sequence(same - INTERVAL 1 HOUR, same + INTERVAL 1 HOUR, INTERVAL 1 HOUR)"
+    )).alias("hour")).where("hour >= begin AND hour < known_until")
+    forecast = alike.join(hours, "hour", "left").groupBy("window_start").agg(
+        F.median(F.coalesce("n", F.lit(0))).alias("forecast")
+    )
+    return windows.join(forecast, "window_start", "left").join(
+        hours.withColumnRenamed("hour", "window_start"), "window_start", "left"
+    ).select(
+        "window_start", F.expr("if(window_start < midnight, coalesce(n, 0), NULL)").alias("actual"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )
+
+
 # Reference SQL (DuckDB) over ``access_records`` and ``log_lines``.
 
 _TIMED_SQL = f"""

@@ -13,9 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.parsing import parse_lines
+from loglens.functions.request import method, page
 from loglens.operators import reports, timeseries
+from loglens.operators.caching import cache_sizing
 from loglens.session import file_system, join_path, materialize, use_utc
-from loglens.sources.logfiles import read_log
+from loglens.sources.logfiles import LINE_PLACE, read_log, read_placed_lines
 from loglens.sources.sinks import read_parquet_copy, register_view, write_parquet_copy, write_report
 
 # Report schemas, for reading a written report back with declared types.
@@ -24,6 +27,7 @@ TOP_URLS_REPORT_SCHEMA = "url string, hits bigint"
 PERIOD_BYTES_REPORT_SCHEMA = "period string, total_bytes bigint"
 HEAVIEST_DAYS_REPORT_SCHEMA = "window_start timestamp, window_end timestamp, total_bytes bigint"
 HOST_RANKING_REPORT_SCHEMA = "host string, requests bigint"
+CACHE_REPORT_SCHEMA = "cache_urls bigint, requests bigint, hits bigint, hit_share double, hit_bytes bigint"
 
 
 def top_get_hosts_job(spark: SparkSession, inputs: Sequence[str], output: str,
@@ -87,6 +91,18 @@ def host_ranking_sql_job(spark: SparkSession, inputs: Sequence[str], output: str
     write_report(spark.sql(reports.HOST_RANKING_SQL.format(view=view)), output)
 
 
+def cache_sizing_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """Write how many requests and bytes one cache for all of a site's servers would answer at
+    each size. Counts GET requests answered with 200, in true time order; lines of one second in
+    order of file and line."""
+    use_utc(spark)
+    log = parse_lines(read_placed_lines(spark, inputs), use_offset=True, keep=LINE_PLACE)
+    pages = log.where((F.col("status") == 200) & (method(F.col("request")) == "GET") & F.col("ts").isNotNull()).select(
+        page(F.col("request")).alias("url"), "bytes", "ts", *LINE_PLACE
+    ).where("url IS NOT NULL")
+    write_report(cache_sizing(pages, ("ts", *LINE_PLACE)), output)
+
+
 def ordered_report(df: DataFrame, name: str) -> DataFrame:
     """A report read back, in the order its job wrote it."""
     orders = {
@@ -95,5 +111,6 @@ def ordered_report(df: DataFrame, name: str) -> DataFrame:
         "heaviest_days": [F.desc_nulls_last("total_bytes"), F.asc("window_start")],
         "host_ranking": [F.desc("requests"), F.asc_nulls_first("host")],
         "period_bytes": [F.asc("period")],
+        "cache_sizing": [F.asc("cache_urls")],
     }
     return df.orderBy(*orders[name])

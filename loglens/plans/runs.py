@@ -330,6 +330,15 @@ def error_recovery_time(spark: SparkSession, root: str) -> DataFrame:
     return incidents.error_recovery_time(_log(spark, root))
 
 
+def server_outages(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return incidents.server_outages(merged_site_log(tables.site_lines(spark, root)))
+
+
+def traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.traffic_forecast(_log(spark, root))
+
+
 def pages_opened_together(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return pages.pages_opened_together(merged_site_log(tables.site_lines(spark, root)))

@@ -60,6 +60,20 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.format("text").option("lineSep", NEWLINE).load(_as_list(paths)).select(source_file(), "value")
 
 
+# Columns that order the lines of files as they stand there.
+LINE_PLACE = ("file_path", "block_start", "row")
+
+
+def read_placed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw lines of the files under ``paths`` with their place (:data:`LINE_PLACE`). A large file is
+    read in blocks by several tasks: a line comes after those of earlier blocks, and after
+    those that its task read before it."""
+    return spark.read.format("text").option("lineSep", NEWLINE).load(_as_list(paths)).select(
+        source_file(), F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row"), "value",
+    )
+
+
 def read_log(
     spark: SparkSession,
     paths: str | Sequence[str],
