@@ -166,6 +166,7 @@ def parse_lines(
     schema: StructType | None = None,
     drop_blank: bool = True,
     observation: Observation | None = None,
+    well_formed: str | None = None,
 ) -> DataFrame:
     """Parse a column of raw CLF lines into the typed log table.
 
@@ -177,7 +178,8 @@ def parse_lines(
     eight-field layout with a caller-supplied positional one; it then returns the
     layout's fields only, with no ``ts``. ``drop_blank=False`` keeps blank lines as
     rows whose fields are all NULL. ``observation`` receives the parse metrics
-    ``lines`` and ``unreadable_time`` once an action has run.
+    ``lines`` and ``unreadable_time`` once an action has run. ``well_formed`` names a column to
+    add that says whether the line is a well-formed CLF line.
 
     Well-formed lines, nearly all of a real log, are cut with plain string functions;
     only the others go through the general field tokenizer. Both give the same
@@ -212,6 +214,8 @@ def parse_lines(
         other = F.try_element_at(F.col("_gen"), F.lit(i + 1))
         text = F.when(F.col("_wf"), fast[i]).otherwise(other) if i < len(fast) else other
         texts.append(text.alias(f.name))
+    if well_formed:
+        general, keep = general.withColumn(well_formed, F.col("_wf")), (*keep, well_formed)
     raw = general.select(*[F.col(c) for c in keep], *texts)
     parsed = raw.select(*[F.col(c) for c in keep], *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in layout.fields])
     if schema is not None:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from loglens.functions import timeparse as tp
 from loglens.functions.parsing import LOG_COLUMNS, WELL_FORMED_PATTERN, is_blank, parse_lines
 from loglens.operators.reports import EVENT_TIME_SQL
+from loglens.session import materialize
 
 REASON_MALFORMED = "malformed"
 REASON_BAD_TIME = "bad_time"
+REASON_BLANK = "blank"
 
 
 def line_verdict(value: Column) -> Column:
@@ -38,23 +40,28 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
 
 
+def judge_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"), drop_blank: bool = True) -> DataFrame:
+    """Parsed lines with their quarantine ``reason``, NULL for clean lines, from one parse. The
+    text (``value``) is kept for the others only. With ``drop_blank=False``, blank lines stay with
+    ``blank`` as their reason."""
+    parsed = parse_lines(lines, keep=(*keep, "value"), drop_blank=drop_blank, well_formed="well_formed")
+    reason = F.when(~F.col("well_formed"), REASON_MALFORMED).when(F.col("ts").isNull(), REASON_BAD_TIME)
+    if not drop_blank:
+        reason = F.when(is_blank(F.col("value")), REASON_BLANK).otherwise(reason)
+    judged = parsed.withColumn("reason", reason)
+    return judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).drop("well_formed")
+
+
 def split_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the quarantined lines (with file and line number) as Parquet to
-    ``quarantine_path`` and return the remaining non-blank lines, parsed.
-
-    The lines are classified once and read twice; on a cluster the caller may
-    persist ``lines`` if re-reading them costs more than classifying again.
-    """
-    classified = classify_lines(lines)
+    ``quarantine_path`` and return the remaining non-blank lines, parsed. The raw text is
+    read and parsed once; both results come from the parsed rows."""
+    judged = materialize(judge_lines(lines), "judged-lines")
     (
-        classified.where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "value", "reason")
-        .write.mode("errorifexists")
-        .parquet(quarantine_path)
+        judged.where("reason IS NOT NULL").select("file_name", "line_no", "value", "reason")
+        .write.mode("errorifexists").parquet(quarantine_path)
     )
-    clean = classified.where(F.col("reason").isNull()).drop("reason")
-    keep = tuple(c for c in clean.columns if c != "value")
-    return parse_lines(clean, keep=keep)
+    return judged.where("reason IS NULL").drop("value", "reason")
 
 
 def _repeated_values(lines: DataFrame) -> DataFrame:
