@@ -16,7 +16,9 @@ import argparse
 from pyspark.sql import SparkSession
 
 from loglens.plans import jobs, runs
-from loglens.sources.sinks import write_parquet_copy, write_report
+from loglens.plans.erasure import erase_visitors
+from loglens.plans.revisions import revise_reports
+from loglens.sources.sinks import read_parquet_copy, write_parquet_copy, write_report
 from loglens.streaming import jobs as streams
 
 BATCH = {
@@ -82,6 +84,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True, help="folder with access_records/log_lines/log_files.parquet")
     p.add_argument("--output", required=True)
     p.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    p = sub.add_parser("erase-visitors", help="erase all rows of given hosts from a stored log table")
+    p.add_argument("--host", nargs="+", required=True)
+    p.add_argument("--table", required=True, help="Parquet table by period")
+    p.add_argument("--standby", required=True, help="folder outside the table, the same in every run")
+    p = sub.add_parser("report-revisions", help="publish the daily reports that are due and keep what changed")
+    p.add_argument("--root", required=True, help="folder that file names are relative to")
+    p.add_argument("--files", required=True, help="Parquet listing of the files (file_name, modified_ts)")
+    p.add_argument("--output", required=True, help="folder of the tables that each run extends")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"loglens-{args.job}").getOrCreate()
@@ -99,6 +109,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.day_size_bytes_job(spark, args.input)
     elif args.job == "parquet-copy-host-bytes":
         jobs.parquet_copy_host_bytes_job(spark, args.input, args.output).show(truncate=False)
+    elif args.job == "erase-visitors":
+        erase_visitors(spark, args.host, args.table, args.standby).show(truncate=False)
+    elif args.job == "report-revisions":
+        revise_reports(spark, args.root, read_parquet_copy(spark, args.files), args.output)
     elif args.job == "ingest":
         streams.log_to_parquet_ingest(spark, args.source, args.root, args.output, args.checkpoint)
     elif args.job == "parquet-ingest-stream":
