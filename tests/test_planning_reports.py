@@ -129,6 +129,16 @@ def test_cache_of_each_size(spark, count, pages, least_block):
     assert [tuple(r) for r in got] == expected_sizes(requests)
 
 
+def test_cache_for_a_site(spark, root):
+    use_utc(spark)
+    order = ["ts", "file_name", "line_no"]
+    log = merged_site_log(tables.site_lines(spark, root)).where("status = 200 AND ts IS NOT NULL AND request LIKE 'GET /%'")
+    requests = log.selectExpr("split(request, ' ')[1] AS url", "bytes", *order).dropDuplicates(order)
+    in_order = [(r.url, r.bytes) for r in requests.orderBy(*order).collect()]
+    got = caching.cache_sizing(requests, order, least_block=500).orderBy("cache_urls").collect()
+    assert [tuple(r) for r in got] == expected_sizes(in_order) and len(got) > 5
+
+
 def test_cache_job_reads_servers_in_true_time_order(spark, tmp_path):
     # Made-up lines of two servers; /b of the second server comes between the two /a of the first.
     line = 'h - - [01/Jul/2024:{} {}] "{}" {} {}\n'
