@@ -38,9 +38,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _with_length(repeats.remove_repeats(docs))
 
 
-def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mask credentials."""
-    return _with_length(secrets.redact_documents(docs, new_work_path(spark, "secret-ledger")))
+def secret_scan(spark: SparkSession, docs: DataFrame, folder: str, ledger: str | None = None) -> DataFrame:
+    """Mask credentials. Contents that ``ledger`` holds from earlier runs are not scanned again."""
+    return _with_length(secrets.redact_documents(docs, ledger or new_work_path(spark, "secret-ledger")))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,9 +57,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``folder``: the packed pieces."""
+def run(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table in ``folder``: the packed pieces. ``ledger`` is a
+    folder that keeps what the secret scan found, for later runs over much the same texts."""
     docs = spark.read.parquet(join_path(folder, "documents.parquet"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        options = {"ledger": ledger} if stage is secret_scan else {}
+        docs = materialize(stage(spark, docs, folder, **options), name.replace(" ", "-"))
     return docs
