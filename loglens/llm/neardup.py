@@ -10,6 +10,9 @@ signatures and confirmed on whole shingle sets.
 3. The texts of each group are read again and compared in full. A group that is larger than a
    block is compared around its centre and split by what few of its members share, until its parts
    fit into a block.
+4. If such a group then still has several components, every pair of documents that can link two
+   of them is compared too, so none is missed. Sets that share enough have one of their rarest
+   shingles in common, which leaves few pairs.
 """
 
 from __future__ import annotations
@@ -293,9 +296,13 @@ def _usual_shingles(words: int):
     return count
 
 
-def _unusual_signatures(words: int):
+def _unusual_signatures(words: int, percent: int):
     """In a partition sorted by group, with the group's usual shingles before its members: each
-    member's distance from the group's centre, and the signature of its other shingles, if any."""
+    member's distance from the group's centre, the signature of its other shingles, if any, and
+    its leading shingles.
+
+    All members of a group have their shingles in one order, the unusual ones first. Two sets
+    that share ``percent`` of their union have one in common among the leading shingles."""
     multipliers = _multipliers()
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -315,16 +322,19 @@ def _unusual_signatures(words: int):
                 distance = len(found) - 2 * float(usual["share"][held].sum())
                 unusual = np.setdiff1d(found, usual["shingle"][held], assume_unique=True)
                 own = signature(unusual, multipliers).tobytes() if len(unusual) else None
-                rows.append((row.component, row.id, row.content, distance, own))
+                common = usual[held]
+                common = common["shingle"][np.lexsort([common["shingle"], common["share"]])]
+                leading = np.concatenate([unusual, common])[: len(found) * (100 - percent) // 100 + 1]
+                rows.append((row.component, row.id, row.content, distance, own, len(found), leading.view("i8")))
             if rows:
-                yield pd.DataFrame(rows, columns=["component", "id", "content", "distance", "signature"])
+                yield pd.DataFrame(rows, columns=["component", "id", "content", "distance", "signature", "size", "leading"])
 
     return reduce
 
 
-def _without_usual(texts: DataFrame, large: DataFrame, words: int, block: int) -> DataFrame:
-    """Members of large groups with their distance from the centre and the signatures of the
-    shingles that are not usual there.
+def _without_usual(texts: DataFrame, large: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Members of large groups with their distance from the centre, the signatures of the
+    shingles that are not usual there, their number of shingles and the leading ones.
 
     A group is dealt in parts of about a block, each with a copy of its usual shingles."""
     kind = large.schema["id"].dataType.simpleString()
@@ -347,7 +357,10 @@ def _without_usual(texts: DataFrame, large: DataFrame, words: int, block: int) -
         .unionByName(copies)
         .repartition("component", "part")
         .sortWithinPartitions("component", "part", "member")
-        .mapInPandas(_unusual_signatures(words), f"component {kind}, id {kind}, content binary, distance double, signature binary"),
+        .mapInPandas(
+            _unusual_signatures(words, percent),
+            f"component {kind}, id {kind}, content binary, distance double, signature binary, size long, leading array<long>",
+        ),
         "unusual-signatures",
     )
 
@@ -376,15 +389,19 @@ def _around_centres(members: DataFrame, sizes: DataFrame, block: int) -> DataFra
     return copies.select(*columns).unionByName(dealt.select(*columns))
 
 
-def _groups_to_compare(members: DataFrame, texts: DataFrame, words: int, block: int) -> DataFrame:
+def _groups_to_compare(
+    members: DataFrame, texts: DataFrame, words: int, percent: int, block: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Deal members (component, id, content, signature) into groups whose texts are compared whole:
-    split, component, part, key, id, content.
+    split, component, part, key, id, content. Also the members of groups larger than a block, if
+    there are any, for :func:`_links_left`.
 
     What all members of a large group share says little about who belongs together there. So it
     is compared around its centre, and split by signatures of only those shingles that few
     members have. Groups that are still large are split again. One that doesn't fall apart, such as a
-    long series of versions, is compared in windows along the sort orders in the end."""
-    dealt = []
+    long series of versions, is compared in windows along the sort orders in the end. This links
+    most of a large group at little cost, but not for certain all."""
+    dealt, whole = [], None
     for split in range(SPLITS + 1):
         sizes = materialize(members.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
         sized = members.join(sizes, "component")
@@ -397,14 +414,80 @@ def _groups_to_compare(members: DataFrame, texts: DataFrame, words: int, block:
         if split == SPLITS:
             dealt.append((2 * split + 1, _in_orders(large)))
             break
-        unusual = _without_usual(texts, large.drop("signature"), words, block)
+        unusual = _without_usual(texts, large.drop("signature"), words, percent, block)
+        whole = unusual if whole is None else whole
         dealt.append((2 * split + 1, _around_centres(unusual, sizes, block)))
         apart = unusual.where("signature IS NOT NULL")
         within = F.xxhash64("component").alias("within")
         groups = _similar_groups(apart.select(within, "id", "signature"), UNUSUAL_SHARE, 1, block)
-        members = materialize(apart.drop("component", "distance").join(groups, "id"), "split-groups")
+        members = materialize(apart.select("id", "content", "signature").join(groups, "id"), "split-groups")
     parts = [part.select(F.lit(split).alias("split"), "*") for split, part in dealt]
-    return materialize(reduce(DataFrame.unionByName, parts), "group-members")
+    return materialize(reduce(DataFrame.unionByName, parts), "group-members"), whole
+
+
+def _confirm_pairs(words: int, percent: int):
+    """In a partition sorted by first document and part, with that document before the others of
+    its part: the others that it is linked with."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        first = np.zeros(0, "u8")
+        for batch in batches:
+            linked = []
+            for row in batch.itertuples(index=False):
+                found = shingles(row.text, words, hashes)
+                if _digest(found) != row.content:
+                    continue  # another document with this id
+                if not row.other:
+                    first = found
+                    continue
+                shared = len(np.intersect1d(first, found, assume_unique=True))
+                if 100 * shared >= percent * (len(first) + len(found) - shared):
+                    linked.append((row.a, row.id))
+            yield pd.DataFrame(linked, columns=["a", "b"])
+
+    return compare
+
+
+def _links_left(large: DataFrame, confirmed: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """All links (a, b) between different confirmed components (id, component) of one large group.
+
+    Sets of x and y shingles are linked if they share at least s = percent * (x + y) / (100 + percent).
+    In whatever order, two sets that do share one among the first x - s + 1 and y - s + 1."""
+    kind = large.schema["id"].dataType.simpleString()
+    own = F.coalesce(confirmed["component"], large["id"]).alias("own")
+    members = large.join(confirmed, large["id"] == confirmed["id"], "left").select(
+        large["component"].alias("within"), large["id"], "content", "size", "leading", own
+    )
+    parted = members.groupBy("within").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+    members = materialize(members.join(parted.select("within"), "within").dropDuplicates(["id"]), "parted-groups")
+    leading = members.select("within", "id", "own", "size", F.posexplode("leading").alias("place", "shingle"))
+    # A shingle of one component alone links nothing.
+    several = leading.groupBy("within", "shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+    leading = materialize(leading.join(several.select("within", "shingle"), ["within", "shingle"]), "leading-shingles")
+    enough = f"{percent} * (x.size + y.size)"
+    pairs = materialize(
+        leading.alias("x")
+        .join(leading.alias("y"), F.expr(
+            "x.within = y.within AND x.shingle = y.shingle AND x.own < y.own "
+            f"AND (x.size - x.place) * {100 + percent} >= {enough} AND (y.size - y.place) * {100 + percent} >= {enough}"
+        ))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("id"))
+        .distinct(),
+        "pairs-left",
+    )
+    # A document with very many others meets them in several parts.
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    others = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), "id", F.lit(True).alias("other"))
+    firsts = others.select("a", "part", F.col("a").alias("id"), F.lit(False).alias("other")).distinct()
+    rows = others.unionByName(firsts).join(members.select("id", "content"), "id")
+    return (
+        texts.join(rows, texts["doc_id"] == rows["id"])
+        .select("a", "part", "other", "id", "content", "text")
+        .repartition("a", "part")
+        .sortWithinPartitions("a", "part", "other")
+        .mapInPandas(_confirm_pairs(words, percent), f"a {kind}, b {kind}")
+    )
 
 
 def near_duplicates(
@@ -437,7 +520,7 @@ def near_duplicates(
     # All texts are moved once, whatever their number; from here on, only those of groups are read.
     grouped = texts.join(groups.select("id").hint("shuffle_hash"), texts["doc_id"] == F.col("id"))
     texts = materialize(grouped.select("doc_id", "text"), "grouped-texts")
-    members = _groups_to_compare(groups.join(distinct, "id"), texts, words, block)
+    members, large = _groups_to_compare(groups.join(distinct, "id"), texts, words, percent, block)
     order = ["split", "component", "part", "key"]
     links = (
         texts.join(members, texts["doc_id"] == members["id"])
@@ -447,6 +530,9 @@ def near_duplicates(
         .mapInPandas(_confirm(words, percent, block), f"a {kind}, b {kind}")
     )
     confirmed = connected_components(links)
+    if large is not None:
+        left = _links_left(large, confirmed, texts, words, percent, block)
+        confirmed = connected_components(confirmed.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(left))
     named = materialize(
         distinct.select("content", "id").join(confirmed, "id", "left").select(
             "content", F.coalesce("component", "id").alias("component_id")

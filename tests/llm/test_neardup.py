@@ -30,6 +30,24 @@ def test_copies_that_only_their_original_links(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {order[i]: first[i > 300] for i in range(len(pages))}
 
 
+def test_pairs_at_the_threshold_in_a_large_group(spark):
+    # Pages on one pattern. Each has one partner that it just reaches the threshold with; what the
+    # two have in common beyond the pattern is a small part of what sets them apart from it.
+    rng = random.Random(3)
+    docs = []
+    for n in range(150):
+        page, places = [f"w{i}" for i in range(300)], rng.sample(range(2, 298, 3), 12)
+        for k, place in enumerate(places):
+            page[place] = f"a{n}.{k}"
+        docs.append((2 * n, " ".join(page)))
+        for k, place in enumerate(places[:8]):
+            page[place] = f"b{n}.{k}"
+        docs.append((2 * n + 1, " ".join(page)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = neardup.near_duplicates(table, words=3, percent=85, block=48)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_regions_deepen_only_where_many_rows_agree():
     # Shared leading values with the row before; the first row of a region shares none.
     shared = np.array([-1, 9, 4, 4, 5, 5, 5, 4])
