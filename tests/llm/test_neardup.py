@@ -48,6 +48,22 @@ def test_pairs_at_the_threshold_in_a_large_group(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_one_document_is_left_of_each_pair_in_a_large_group(spark):
+    # As above, with five-word shingles and more pages than are compared at once.
+    rng = random.Random(4)
+    docs = []
+    for n in range(300):
+        page, places = [f"w{i}" for i in range(300)], rng.sample(range(4, 296, 5), 7)
+        for k, place in enumerate(places):
+            page[place] = f"a{n}.{k}"
+        docs.append((2 * n, " ".join(page)))
+        for k, place in enumerate(places[:6]):
+            page[place] = f"b{n}.{k}"
+        docs.append((2 * n + 1, " ".join(page)))
+    left = neardup.drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 600, 2))
+
+
 def test_regions_deepen_only_where_many_rows_agree():
     # Shared leading values with the row before; the first row of a region shares none.
     shared = np.array([-1, 9, 4, 4, 5, 5, 5, 4])
