@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import time
+from pathlib import Path
+
 from loglens.session import discard_sources, file_system, materialize, new_work_path, work_folder
 
 
@@ -20,3 +24,16 @@ def test_only_intermediate_tables_are_discarded(spark, tmp_path):
     discard_sources(joined)
     assert {name.split("-")[0] for name in tables() - before} == {"kept"}
     assert kept.count() == 12 and spark.read.parquet(delivered).count() == 5
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    local = Path(spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+    shuffled = lambda: set(local.glob("blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    kept = materialize(spark.range(1000).repartition(3, "id"), "dealt")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == 1000
