@@ -212,7 +212,8 @@ def _similar_groups(signatures: DataFrame, least: float, least_depth: int, block
     order = ["within", "tree", "key"]
     similar = (
         signatures.mapInPandas(_in_trees, f"within long, tree int, key binary, id {kind}, check binary")
-        .repartitionByRange(*order)
+        # Neighbours stay in one task, into however many tasks the rows are dealt.
+        .repartitionByRange("within", "tree", F.substring("key", 1, 2 * least_depth))
         .sortWithinPartitions(*order)
         .mapInPandas(_similar_neighbours(least, least_depth, block), f"a {kind}, b {kind}")
     )
@@ -453,7 +454,9 @@ def _links_left(large: DataFrame, confirmed: DataFrame, texts: DataFrame, words:
     """All links (a, b) between different confirmed components (id, component) of one large group.
 
     Sets of x and y shingles are linked if they share at least s = percent * (x + y) / (100 + percent).
-    In whatever order, two sets that do share one among the first x - s + 1 and y - s + 1."""
+    In whatever order, two sets that do share one among the first x - s + 1 and y - s + 1. Of the
+    smaller set, that is no more than the first x - 2 * percent * x / (100 + percent) + 1. There, most
+    members of a large group only have shingles that are unusual in it."""
     kind = large.schema["id"].dataType.simpleString()
     own = F.coalesce(confirmed["component"], large["id"]).alias("own")
     members = large.join(confirmed, large["id"] == confirmed["id"], "left").select(
@@ -466,10 +469,12 @@ def _links_left(large: DataFrame, confirmed: DataFrame, texts: DataFrame, words:
     several = leading.groupBy("within", "shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     leading = materialize(leading.join(several.select("within", "shingle"), ["within", "shingle"]), "leading-shingles")
     enough = f"{percent} * (x.size + y.size)"
+    smaller = leading.where(f"place * {100 + percent} <= size * {100 - percent}")
     pairs = materialize(
-        leading.alias("x")
+        smaller.alias("x")
         .join(leading.alias("y"), F.expr(
-            "x.within = y.within AND x.shingle = y.shingle AND x.own < y.own "
+            "x.within = y.within AND x.shingle = y.shingle AND x.own != y.own "
+            "AND (x.size < y.size OR x.size = y.size AND x.id < y.id) "
             f"AND (x.size - x.place) * {100 + percent} >= {enough} AND (y.size - y.place) * {100 + percent} >= {enough}"
         ))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("id"))

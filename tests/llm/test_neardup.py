@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from loglens.llm import neardup
+from loglens.session import setting
 
 
 def test_copies_that_only_their_original_links(spark):
@@ -64,6 +65,16 @@ def test_one_document_is_left_of_each_pair_in_a_large_group(spark):
     assert sorted(r.doc_id for r in left.collect()) == list(range(0, 600, 2))
 
 
+def test_pairs_in_a_small_table_dealt_over_many_tasks(spark):
+    # More tasks than signatures to sort: neighbours must still meet.
+    page = [f"page{i}" for i in range(300)]
+    changed = [f"b{i}" if i % 40 == 20 and i < 260 else word for i, word in enumerate(page)]
+    table = spark.createDataFrame([(0, " ".join(page)), (1, " ".join(changed))], "doc_id long, text string")
+    with setting(spark, "spark.sql.shuffle.partitions", "50"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = {r.doc_id: r.component_id for r in neardup.near_duplicates(table).collect()}
+    assert found == {0: 0, 1: 0}
+
+
 def test_regions_deepen_only_where_many_rows_agree():
     # Shared leading values with the row before; the first row of a region shares none.
     shared = np.array([-1, 9, 4, 4, 5, 5, 5, 4])
